@@ -34,7 +34,7 @@ def parse_report_date(col: Column | str) -> Column:
         .when(c.rlike(_YMD), F.concat_ws("-", part(_YMD, 1), part(_YMD, 2), part(_YMD, 3)))
     )
     valid_year = ~canonical.startswith("0000")
-    return F.when(valid_year, F.try_to_date(canonical, F.lit("yyyy-MM-dd")))
+    return F.when(valid_year, F.try_to_date(canonical, "yyyy-MM-dd"))
 
 
 def report_month(date_col: Column | str) -> Column:

@@ -120,3 +120,64 @@ def all_grain_totals(cases: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _coarsen(fine: DataFrame, grain: Grain, length: int) -> DataFrame:
+    """Re-bucket a finer fact's totals to a coarser period by text prefix."""
+    return fine.groupBy(
+        F.substring(grain.period_column, 1, length).alias("period"),
+        F.col(grain.geo_column).alias("geo_id"),
+        "case_id",
+    ).agg(F.sum("total").alias("fine_total"))
+
+
+def rollup_consistency(cases: DataFrame) -> DataFrame:
+    """Groups where daily facts do not add up to monthly, or monthly to yearly.
+
+    Each check is a full outer join of the coarse fact with the finer fact
+    re-bucketed to the coarse period; a side missing counts as 0.  Facts are
+    plain sums of the same rows, so any output row is a defect.
+    """
+    base = (
+        select_columns(cases, ["tanggal", "kode_prov", "kode_kab", *MEASURES])
+        .where(F.col("tanggal").isNotNull())
+        .groupBy("tanggal", "kode_prov", "kode_kab")
+        .agg(*[F.sum(m).alias(m) for m in MEASURES])
+    )
+    by_level = {g: fact_totals(base, g) for g in FACT_GRAINS}
+    checks = []
+    for geo in ("province", "district"):
+        day, month, year = (Grain(geo, p) for p in ("day", "month", "year"))
+        for name, fine_g, coarse_g, length in (
+            ("day_to_month", day, month, 7),
+            ("month_to_year", month, year, 4),
+        ):
+            fine = _coarsen(by_level[fine_g], fine_g, length)
+            coarse = by_level[coarse_g].select(
+                F.col(coarse_g.period_column).alias("period"),
+                F.col(coarse_g.geo_column).alias("geo_id"),
+                "case_id",
+                F.col("total").alias("coarse_total"),
+            )
+            diff = coarse.join(fine, ["period", "geo_id", "case_id"], "full_outer").where(
+                ~F.coalesce(F.col("coarse_total"), F.lit(0)).eqNullSafe(
+                    F.coalesce(F.col("fine_total"), F.lit(0))
+                )
+                | F.col("coarse_total").isNull()
+                | F.col("fine_total").isNull()
+            )
+            checks.append(
+                diff.select(
+                    F.lit(name).alias("check"),
+                    F.lit(geo).alias("geo_level"),
+                    "period",
+                    "geo_id",
+                    F.col("case_id").cast("bigint"),
+                    F.coalesce(F.col("coarse_total"), F.lit(0)).cast("bigint").alias("coarse_total"),
+                    F.coalesce(F.col("fine_total"), F.lit(0)).cast("bigint").alias("fine_total"),
+                )
+            )
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out
