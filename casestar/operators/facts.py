@@ -7,7 +7,8 @@ Every fact is one computation with two parameters (a ``Grain``):
 2. aggregate in wide form, one row per observed (period, geo) pair, summing
    the eleven measures; partial aggregation runs map-side, so a hot district
    costs one row per map task, not one per report;
-3. number the pairs 1..N in byte order without a global sort (``keys``);
+3. write those totals once (a reliable checkpoint), then number the pairs
+   1..N in byte order without a global sort (``keys``);
 4. unpivot to eleven rows per pair, attach the status id with a broadcast
    join on the eleven-row ``dim_case``, and derive
    ``id = 11 * (rank - 1) + status position`` so ids are gap-free and do not
@@ -25,6 +26,7 @@ from casestar.functions.periods import period_key
 from casestar.operators.dimensions import dim_case as build_dim_case
 from casestar.operators.keys import dense_row_ids
 from casestar.operators.reshape import select_columns, status_id, unpivot_measures
+from casestar.session import materialize
 from casestar.spec import FACT_GRAINS, MEASURES, Grain
 
 N_STATUSES = len(MEASURES)
@@ -68,7 +70,11 @@ def fact_table(
     while the other ids stay unchanged.
     """
     period, geo = grain.period_column, grain.geo_column
-    wide = dense_row_ids(grain_totals(cases, grain), [period, geo], id_col="pair_rank")
+    # The totals are read twice (per-period counts, then numbering); writing
+    # them once keeps the lake to a single scan.  They hold one row per
+    # observed (period, geo) pair, so the write is small at any lake size.
+    totals = materialize(grain_totals(cases, grain))
+    wide = dense_row_ids(totals, [period, geo], id_col="pair_rank")
     long = long_totals(wide, [period, geo, "pair_rank"])
     statuses = dim_case if dim_case is not None else build_dim_case(spark)
     lookup = F.broadcast(statuses.select("status", F.col("id").alias("case_id")))
