@@ -61,19 +61,23 @@ def fact_table(
     cases: DataFrame,
     grain: Grain,
     dim_case: DataFrame | None = None,
+    stage_totals: bool = True,
 ) -> DataFrame:
     """One fact table: (id, <geo>_id, case_id, <period>, total).
 
     ``cases`` may be the raw lake or any pre-aggregate of it that keeps the
     attribute columns and holds partial measure sums.  ``dim_case`` defaults to
     the standard eleven statuses; a status missing from it drops its rows
-    while the other ids stay unchanged.
+    while the other ids stay unchanged.  ``stage_totals=False`` skips writing
+    the grain totals when ``cases`` is itself a small staged aggregate.
     """
     period, geo = grain.period_column, grain.geo_column
     # The totals are read twice (per-period counts, then numbering); writing
     # them once keeps the lake to a single scan.  They hold one row per
     # observed (period, geo) pair, so the write is small at any lake size.
-    totals = materialize(grain_totals(cases, grain))
+    totals = grain_totals(cases, grain)
+    if stage_totals:
+        totals = materialize(totals, "grain-totals")
     wide = dense_row_ids(totals, [period, geo], id_col="pair_rank")
     long = long_totals(wide, [period, geo, "pair_rank"])
     statuses = dim_case if dim_case is not None else build_dim_case(spark)

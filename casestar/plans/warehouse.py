@@ -69,14 +69,14 @@ def warehouse_frames(spark: SparkSession, base: DataFrame) -> dict[str, DataFram
         "dim_case": dimensions.dim_case(spark, base),
     }
     for g in FACT_GRAINS:
-        frames[g.table_name] = facts.fact_table(spark, base, g)
+        frames[g.table_name] = facts.fact_table(spark, base, g, stage_totals=False)
     return frames
 
 
 def prepared_warehouse(spark: SparkSession, cases: DataFrame) -> dict[str, DataFrame]:
     """Validate the lake and return the nine tables, ready to write."""
     check_schema(cases)
-    base = materialize(base_aggregate(cases))
+    base = materialize(base_aggregate(cases), "base-aggregate")
     check_base(base)
     return warehouse_frames(spark, base)
 

@@ -46,7 +46,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/casestar/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint to the shared folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as Parquet under the shared folder.
+
+    One job computes and writes the rows (``DataFrame.checkpoint`` would
+    compute them twice, once to count and once to save), and the read-back
+    plan starts from the written files, so a lost executor only costs
+    re-reading them.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
