@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casestar.functions.dates import parse_report_date
@@ -27,8 +27,14 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
 
 
 def dedupe_reports(cases: DataFrame) -> DataFrame:
-    """One row per report_id; copies of a report id are identical rows."""
-    return cases.dropDuplicates(["report_id"])
+    """One row per report_id; copies of a report id are identical rows.
+
+    ``row_number() == 1`` per report id plans as a group limit that already
+    drops copies map-side before the shuffle, and it beats the sort-based
+    aggregate that ``dropDuplicates`` becomes for string columns.
+    """
+    first = Window.partitionBy("report_id").orderBy("report_id")
+    return cases.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def with_report_date(df: DataFrame, name: str = "report_date") -> DataFrame:
