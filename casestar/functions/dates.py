@@ -2,8 +2,8 @@
 
 Accepted shapes, after surrounding white space is removed: ``YYYY-MM-DD``,
 ``DD/MM/YYYY`` and ``YYYY/MM/DD``, each optionally followed by ``T00:00:00``.
-Anything else, or a day that does not exist, reads as NULL.  Parsing is strict
-(``try_to_date`` rejects 2021-02-30), and years before 0001 are rejected.
+Anything else, or a day that does not exist (2021-02-30), reads as NULL, and
+years before 0001 are rejected.
 """
 
 from __future__ import annotations
@@ -11,30 +11,50 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})(T00:00:00)?$"
-_DMY = r"^(\d{2})/(\d{2})/(\d{4})(T00:00:00)?$"
-_YMD = r"^(\d{4})/(\d{2})/(\d{2})(T00:00:00)?$"
+# White space removed around typed dates (the ASCII set of \s).
+WHITE_SPACE = " \t\n\r\f\v"
+SUFFIX = "T00:00:00"
 
 
 def strip_white(col: Column) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def parse_report_date(col: Column | str) -> Column:
-    """DATE read from typed date text, NULL when it is not a real day."""
-    c = strip_white(F.col(col) if isinstance(col, str) else col)
+    """DATE read from typed date text, NULL when it is not a real day.
 
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(c, pattern, idx)
+    Shape checks use fixed positions and ``translate`` (digits removed must
+    leave exactly the two separators) rather than regular expressions; the
+    canonical ``yyyy-MM-dd`` text is then cast to DATE.
+    """
+    text = strip_white(F.col(col) if isinstance(col, str) else col)
+    c = _drop_suffix(text)
 
+    def at(pos: int) -> Column:
+        return F.substring(c, pos, 1)
+
+    seps = F.translate(c, "0123456789", "")
+    ten = F.length(c) == 10
+    iso = ten & (seps == "--") & (at(5) == "-") & (at(8) == "-")
+    dmy = ten & (seps == "//") & (at(3) == "/") & (at(6) == "/")
+    ymd = ten & (seps == "//") & (at(5) == "/") & (at(8) == "/")
     canonical = (
-        F.when(c.rlike(_ISO), F.concat_ws("-", part(_ISO, 1), part(_ISO, 2), part(_ISO, 3)))
-        .when(c.rlike(_DMY), F.concat_ws("-", part(_DMY, 3), part(_DMY, 2), part(_DMY, 1)))
-        .when(c.rlike(_YMD), F.concat_ws("-", part(_YMD, 1), part(_YMD, 2), part(_YMD, 3)))
+        F.when(iso, c)
+        .when(dmy, F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 4, 2), F.lit("-"), F.substring(c, 1, 2)))
+        .when(ymd, F.translate(c, "/", "-"))
     )
+    # The canonical text is exactly dddd-dd-dd here, so a date cast is strict:
+    # impossible days (2021-02-30) give NULL.
     valid_year = ~canonical.startswith("0000")
-    return F.when(valid_year, F.try_to_date(canonical, "yyyy-MM-dd"))
+    return F.when(valid_year, canonical.try_cast("date"))
+
+
+def _drop_suffix(text: Column) -> Column:
+    """The text without one trailing 'T00:00:00'."""
+    return F.when(
+        text.endswith(SUFFIX), F.substring(text, F.lit(1), F.length(text) - len(SUFFIX))
+    ).otherwise(text)
 
 
 def report_month(date_col: Column | str) -> Column:

@@ -17,7 +17,7 @@ def strict_iso_date_ok(col: str = "tanggal"):
     return (
         c.rlike(ISO_DATE)
         & ~c.startswith("0000")
-        & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
+        & c.try_cast("date").isNotNull()
     )
 
 
