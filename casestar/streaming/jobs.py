@@ -48,18 +48,16 @@ def run_feed_ingest(files: DataFrame, out_root: str, checkpoint: str) -> None:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = feed.parse_envelopes(batch)
-        recs = feed.explode_records(parsed, ["file_id", "received_at"]).withColumn(
-            "_v", feed.record_verdict(F.col("rec"))
+        recs = feed.with_verdicts(feed.explode_records(parsed, ["file_id", "received_at"]))
+        accepted = recs.where(F.col("reason").isNull()).select(
+            *feed.typed_record_columns(F.col("_low")), "file_id", "received_at"
         )
-        accepted = recs.where(F.col("_v.reason").isNull()).select(
-            *feed.typed_record_columns(F.col("rec")), "file_id", "received_at"
-        )
-        rejected = recs.where(F.col("_v.reason").isNotNull()).select(
+        rejected = recs.where(F.col("reason").isNotNull()).select(
             "file_id",
             F.col("record_index").cast("int").alias("record_index"),
             feed.record_report_id(F.col("rec")).alias("report_id"),
-            F.col("_v.reason").alias("reason"),
-            F.col("_v.fields").alias("fields"),
+            "reason",
+            "fields",
         )
         unreadable = parsed.where(F.col("parse_status").isin("invalid_json", "no_content")).select(
             "file_id", "file_name", "received_at", "parse_status"
