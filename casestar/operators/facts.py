@@ -9,8 +9,9 @@ Every fact is one computation with two parameters (a ``Grain``):
    costs one row per map task, not one per report;
 3. write those totals once (a reliable checkpoint), then number the pairs
    1..N in byte order without a global sort (``keys``);
-4. unpivot to eleven rows per pair, attach the status id with a broadcast
-   join on the eleven-row ``dim_case``, and derive
+4. unpivot to eleven rows per pair, attach the status id (a constant map
+   for the standard statuses, a broadcast join on an eleven-row ``dim_case``
+   when one is given), and derive
    ``id = 11 * (rank - 1) + status position`` so ids are gap-free and do not
    depend on partitioning.
 
@@ -23,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casestar.functions.periods import period_key
-from casestar.operators.dimensions import dim_case as build_dim_case
 from casestar.operators.keys import dense_row_ids
 from casestar.operators.reshape import select_columns, status_id, unpivot_measures
 from casestar.session import materialize
@@ -79,10 +79,22 @@ def fact_table(
     if stage_totals:
         totals = materialize(totals, "grain-totals")
     wide = dense_row_ids(totals, [period, geo], id_col="pair_rank")
+    return _ids_and_status(spark, wide, grain, dim_case)
+
+
+def _ids_and_status(
+    spark: SparkSession, wide: DataFrame, grain: Grain, dim_case: DataFrame | None
+) -> DataFrame:
+    """Unpivot ranked wide totals, attach case ids, derive fact ids."""
+    period, geo = grain.period_column, grain.geo_column
     long = long_totals(wide, [period, geo, "pair_rank"])
-    statuses = dim_case if dim_case is not None else build_dim_case(spark)
-    lookup = F.broadcast(statuses.select("status", F.col("id").alias("case_id")))
-    joined = long.join(lookup, "status", "inner")
+    if dim_case is None:
+        # The standard dimension numbers statuses by name; the constant map is
+        # the same lookup without a join.
+        joined = long.withColumn("case_id", status_id(F.col("status")))
+    else:
+        lookup = F.broadcast(dim_case.select("status", F.col("id").alias("case_id")))
+        joined = long.join(lookup, "status", "inner")
     fact_id = (F.col("pair_rank") - 1) * N_STATUSES + status_id(F.col("status"))
     return joined.select(
         fact_id.cast("bigint").alias("id"),
@@ -93,6 +105,48 @@ def fact_table(
     )
 
 
+def all_fact_tables(
+    spark: SparkSession,
+    cases: DataFrame,
+    dim_case: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """All six fact tables, numbered in one pass.
+
+    The six grains' (period, geo) totals are stacked with a table tag and
+    numbered together: offsets per (table, period) come from one window
+    partitioned by table, row numbers from one window partitioned by (table,
+    period).  The numbered totals (one row per observed pair and grain) are
+    written once, and each fact is a filter of them.  Needs both geo codes
+    to share a type; otherwise each fact is numbered on its own.
+    """
+    types = {f.name: f.dataType for f in cases.schema.fields}
+    if types["kode_prov"] != types["kode_kab"]:
+        return {g.table_name: fact_table(spark, cases, g, dim_case) for g in FACT_GRAINS}
+    stacked = None
+    for g in FACT_GRAINS:
+        part = grain_totals(cases, g).select(
+            F.lit(g.table_name).alias("_table"),
+            F.col(g.period_column).alias("_period"),
+            F.col(g.geo_column).alias("_geo"),
+            *MEASURES,
+        )
+        stacked = part if stacked is None else stacked.unionByName(part)
+    ranked = materialize(
+        dense_row_ids(stacked, ["_period", "_geo"], id_col="pair_rank", within=["_table"]),
+        "fact-pairs",
+    )
+    out = {}
+    for g in FACT_GRAINS:
+        wide = ranked.where(F.col("_table") == g.table_name).select(
+            F.col("_period").alias(g.period_column),
+            F.col("_geo").alias(g.geo_column),
+            "pair_rank",
+            *MEASURES,
+        )
+        out[g.table_name] = _ids_and_status(spark, wide, g, dim_case)
+    return out
+
+
 def fact_totals(cases: DataFrame, grain: Grain) -> DataFrame:
     """A fact without ids: (period, geo_id, status, case_id, total)."""
     wide = grain_totals(cases, grain)

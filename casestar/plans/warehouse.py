@@ -68,8 +68,7 @@ def warehouse_frames(spark: SparkSession, base: DataFrame) -> dict[str, DataFram
         "dim_district": dimensions.dim_district(base),
         "dim_case": dimensions.dim_case(spark, base),
     }
-    for g in FACT_GRAINS:
-        frames[g.table_name] = facts.fact_table(spark, base, g, stage_totals=False)
+    frames.update(facts.all_fact_tables(spark, base))
     return frames
 
 
@@ -100,9 +99,11 @@ def load_warehouse(spark: SparkSession, cases: DataFrame, database: str) -> Data
     writes identical tables.
     """
     frames = prepared_warehouse(spark, cases)
+    written = []
     for name in WAREHOUSE_TABLES:
-        catalog.write_replace(frames[name], database, name)
-    return catalog.table_summary(spark, database, list(WAREHOUSE_TABLES))
+        rows, total = catalog.write_replace_counted(frames[name], database, name)
+        written.append((name, rows, total))
+    return spark.createDataFrame(written, catalog.SUMMARY_SCHEMA)
 
 
 def export_to_database(

@@ -7,7 +7,7 @@ validate and compute everything before the first write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,6 +79,23 @@ def write_replace(df: DataFrame, database: str, table: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(quoted(database, table))
 
 
+def write_replace_counted(df: DataFrame, database: str, table: str) -> tuple[int, int | None]:
+    """Replace a table and return (rows, sum of total) of what was written.
+
+    The counts are observed metrics of the write itself, so no second pass
+    reads the table back.
+    """
+    observation = Observation(f"written_{table}")
+    total = F.sum("total").cast("bigint") if "total" in df.columns else F.lit(None).cast("bigint")
+    observed = df.observe(observation, F.count(F.lit(1)).alias("rows"), total.alias("total"))
+    write_replace(observed, database, table)
+    metrics = observation.get
+    return metrics["rows"], metrics["total"]
+
+
+SUMMARY_SCHEMA = "table_name STRING, rows BIGINT, total BIGINT"
+
+
 def table_summary(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
     """(table_name, rows, total) read back from written tables; total is NULL
     for tables without a ``total`` column."""

@@ -89,3 +89,10 @@ def test_all_grains_equal_facts_without_ids(spark, golden):
 
 def test_rollup_consistency_is_empty(spark, golden):
     assert facts.rollup_consistency(golden).count() == 0
+
+
+def test_one_pass_numbering_equals_per_fact(spark, golden):
+    together = facts.all_fact_tables(spark, golden)
+    for g in FACT_GRAINS:
+        alone = facts.fact_table(spark, golden, g)
+        assert sorted(map(tuple, together[g.table_name].collect())) == sorted(map(tuple, alone.collect()))

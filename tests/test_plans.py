@@ -26,10 +26,16 @@ def test_no_python_in_fact_plan(monthly_plan):
     assert "PythonUDF" not in monthly_plan and "EvalPython" not in monthly_plan
 
 
-def test_status_lookup_is_broadcast(monthly_plan):
+def test_small_offsets_side_is_broadcast(monthly_plan):
     assert "BroadcastHashJoin" in monthly_plan
 
 
+def test_status_lookup_join_is_broadcast(spark, small_dir):
+    from casestar.plans import primitives
+
+    assert "BroadcastHashJoin" in plan_text(primitives.dimension_lookup_join(spark, small_dir))
+
+
 def test_only_offsets_use_a_single_partition(monthly_plan):
     # The per-period offset table is the only input gathered into one task.
     assert monthly_plan.count("SinglePartition") <= 1
