@@ -6,6 +6,8 @@ the feed), so every step of the refresh can be run and checked on its own.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,11 @@ def lake_write_replace(spark: SparkSession, folder: str) -> DataFrame:
 def lake_table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-table scan by name of a catalog table over the lake's files."""
     database = run_database(spark)
-    name = catalog.quoted(database, "case_reports_external")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{table_path(folder, 'case_reports')}'")
+    location = table_path(folder, "case_reports")
+    # One catalog entry per location, so scans of different folders never mix.
+    suffix = hashlib.sha1(location.encode()).hexdigest()[:12]
+    name = catalog.quoted(database, f"case_reports_{suffix}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
     spark.sql(f"REFRESH TABLE {name}")
     return spark.table(name)
 
