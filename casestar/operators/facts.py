@@ -157,15 +157,15 @@ def fact_totals(cases: DataFrame, grain: Grain) -> DataFrame:
 def all_grain_totals(cases: DataFrame) -> DataFrame:
     """All six grains in one result without ids, from one pass over ``cases``.
 
-    The lake is first reduced to one row per (date text, province, district);
-    the six grains are rolled up from that shared aggregate, whose shuffle
-    Spark reuses across the six branches.
+    The lake is first reduced to one row per (date text, province, district)
+    and that aggregate is written once; the six grains are rolled up from it.
     """
-    base = (
+    base = materialize(
         select_columns(cases, ["tanggal", "kode_prov", "kode_kab", *MEASURES])
         .where(F.col("tanggal").isNotNull())
         .groupBy("tanggal", "kode_prov", "kode_kab")
-        .agg(*[F.sum(m).alias(m) for m in MEASURES])
+        .agg(*[F.sum(m).alias(m) for m in MEASURES]),
+        "grain-base",
     )
     parts = []
     for grain in FACT_GRAINS:
