@@ -162,16 +162,22 @@ def run_daily_totals_with_lateness(
         write_batch(mark, f"{out_root}/marks", batch_id)
         # Emit days whose limit passed by this batch's arrival mark and not before.
         marks = spark.read.parquet(f"{out_root}/marks").where(F.col("batch_id") <= batch_id)
-        now = marks.select(F.max("arrived_until")).scalar()
-        before = marks.where(F.col("batch_id") < batch_id).select(F.max("arrived_until")).scalar()
+        now = F.lit(marks.agg(F.max("arrived_until")).first()[0])
+        before_value = marks.where(F.col("batch_id") < batch_id).agg(F.max("arrived_until")).first()[0]
+        before = None if before_value is None else F.lit(before_value)
+        # Only days whose limit falls in (before, now] can close in this batch:
+        # a date range on the column lets the scan skip other row groups.
+        candidates = F.col("report_date") <= F.date_sub(F.to_date(now), close_after_days)
+        if before is not None:
+            candidates = candidates & (F.col("report_date") > F.date_sub(F.to_date(before), close_after_days))
         sums = (
             spark.read.parquet(f"{out_root}/partials")
-            .where(F.col("batch_id") <= batch_id)
+            .where((F.col("batch_id") <= batch_id) & candidates)
             .groupBy("report_date", "district_id")
             .agg(*[F.sum(m).alias(m) for m in MEASURES])
         )
         day_limit = F.to_timestamp(F.date_add("report_date", close_after_days))
-        closing = sums.where((day_limit <= now) & (before.isNull() | (day_limit > before)))
+        closing = sums.where((day_limit <= now) & (F.lit(True) if before is None else (day_limit > before)))
         write_batch(closing, f"{out_root}/closed", batch_id)
 
     run_until_done(unique, process, checkpoint)
