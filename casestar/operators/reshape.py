@@ -1,6 +1,6 @@
 """Projection and reshaping primitives.
 
-These keep the lake's column contract explicit: a missing column is an error
+These keep the lake's column layout explicit: a missing column is an error
 at plan time, not a silent NULL.
 """
 
