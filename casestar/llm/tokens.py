@@ -49,14 +49,15 @@ class TextEncoder:
         texts = texts.cast(pa.large_string()).fill_null("")
         if not self.by_word:
             return self._encode(texts.to_pylist())
-        if self.folds and not pc.any(pc.match_substring(texts, "<|")).as_py():
-            texts = pc.ascii_lower(texts)
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary
+        if self.folds and not pc.any(pc.match_substring(distinct, "<|")).as_py():
+            distinct = pc.ascii_lower(distinct)
+        distinct = distinct.to_pylist()
         if len(self.known) + len(distinct) > MOST_WORDS:
             self._forget()
-        new = [w for w in distinct if w not in self.known]
+        new = [w for w in dict.fromkeys(distinct) if w not in self.known]
         if new:
             ids, first = self._encode(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))

@@ -25,7 +25,7 @@ TEXTS = [
 def test_ids_are_those_of_whole_texts(path):
     encoder, plain = TextEncoder(path), Tokenizer.from_file(path)
     for texts in (TEXTS, TEXTS[:6], TEXTS[::-1], []):
-        ids, first = encoder.encode(pa.array(texts, pa.string()))
+        ids, first = encoder.encode(pa.array(["Before É", *texts, "after"], pa.string()).slice(1, len(texts)))
         for k, text in enumerate(texts):
             assert ids[first[k] : first[k + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
