@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,17 @@ from tokenizers import Tokenizer
 
 # Words kept with their ids in a worker; when full, the memory starts anew.
 MOST_WORDS = 1_000_000
+_AT_ONCE = 10_000
 _SAMPLES = ("Two wörds, it's", " a\tb\n12 3.5e-7 ", "x<|y|> ", "ﬁ É ǅ z", "don't  STOP!")
 
 
+def _gather(ids: np.ndarray, first: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the given rows one after the other, and where each begins."""
+    count = first[rows + 1] - first[rows]
+    ends = np.concatenate([[0], np.cumsum(count)])
+    return ids[np.arange(ends[-1]) + np.repeat(first[rows] - ends[:-1], count)], ends
+
+
 class TextEncoder:
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -29,6 +38,7 @@ class TextEncoder:
         self.by_word = all(self._ids(t) == [i for w in t.split() for i in self._ids(w)] for t in _SAMPLES)
         # Lower-casing first only makes words meet; it must not make up a special token.
         self.folds = self.by_word and self._ids("ABC De") == self._ids("abc de")
+        self.stops_apart = self.by_word and self._ids("Abc.,") == self._ids("Abc") + self._ids(".,")
         self._forget()
 
     def _ids(self, text: str) -> list[int]:
@@ -40,9 +50,26 @@ class TextEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        first = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)])
-        return np.fromiter((i for x in found for i in x), np.uint32, int(first[-1])), first
+        ids, counts = [np.zeros(0, np.uint32)], [0]
+        # Few at a time: an encoding holds much more than the ids.
+        for k in range(0, len(texts), _AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[k : k + _AT_ONCE], add_special_tokens=False)]
+            counts += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        return np.concatenate(ids), np.cumsum(counts, dtype=np.int64)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_encode``; a stop or comma behind a letter is a word of its own, so its stem is encoded once."""
+        if not self.stops_apart:
+            return self._encode(words)
+        stems = [w.rstrip(".,") for w in words]
+        stems = [s if s and s[-1].isalpha() else w for s, w in zip(stems, words, strict=True)]
+        parts = [(s, w[len(s) :]) for s, w in zip(stems, words, strict=True)]
+        place = {x: k for k, x in enumerate(dict.fromkeys(chain.from_iterable(parts)))}
+        ids, first = self._encode(list(place))
+        part = np.fromiter((place[x] for x in chain.from_iterable(parts)), np.int64, 2 * len(parts))
+        ids, ends = _gather(ids, first, part)
+        return ids, ends[::2]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row and where each text's begin; null is empty."""
@@ -59,15 +86,13 @@ class TextEncoder:
             self._forget()
         new = [w for w in dict.fromkeys(distinct) if w not in self.known]
         if new:
-            ids, first = self._encode(new)
+            ids, first = self._encode_words(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             self.first = np.concatenate([self.first, first[1:] + self.first[-1]])
             self.ids = np.concatenate([self.ids, ids])
         place = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))
         word = place[coded.indices.to_numpy()] if len(distinct) else np.zeros(0, np.int64)
-        count = self.first[word + 1] - self.first[word]
-        ends = np.concatenate([[0], np.cumsum(count)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.first[word] - ends[:-1], count)]
+        ids, ends = _gather(self.ids, self.first, word)
         lengths = words.value_lengths().to_numpy(zero_copy_only=False)
         return ids, ends[np.concatenate([[0], np.cumsum(lengths)])]
 

@@ -17,7 +17,7 @@ FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_
 # Odd texts made up for the test.
 TEXTS = [
     "The cat's hat, don't STOP!!", None, "", "  ", "É ﬁ ǅ İ  x y é ́a", "12 3.5 a1b2", "<|endoftext|> <|ENDOFTEXT|> end",
-    "tab\there\x0bthere\x0cend", "a\u0085b \x1c c", "ΑΣ ΣΑΣ.", "日本語 テスト", "word " * 3000, "x" * 3000,
+    "tab\there\x0bthere\x0cend", "a\u0085b \x1c c", "ΑΣ ΣΑΣ.", "日本語 テスト", "Stop. stop., 5., é, ,. a.b. ...", "word " * 3000, "x" * 3000,
 ]
 
 
@@ -75,6 +75,6 @@ def test_packed_documents_cover_all_tokens(spark):
         group = group.sort_values("bin_start")
         assert (group["bin_start"].to_numpy() == np.cumsum(group["n_tokens"]) - group["n_tokens"]).all()
         assert group["n_tokens"].sum() <= group["bin_length"].iat[0]
-    long = packed[packed["doc_id"] == 11].sort_values("piece")
+    long = packed[packed["doc_id"] == 12].sort_values("piece")
     assert long["start"].tolist() == [256 * k for k in range(len(long))] and len(long) == 12
     assert pack_documents(spark.createDataFrame([], "doc_id LONG, text STRING"), FILES[0]).collect() == []
