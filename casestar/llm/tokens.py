@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Words kept with their ids in a worker; when full, the memory starts anew.
-MOST_WORDS = 1_000_000
+MOST_WORDS = 1_500_000
 _AT_ONCE = 10_000
 _SAMPLES = ("Two wörds, it's", " a\tb\n12 3.5e-7 ", "x<|y|> ", "ﬁ É ǅ z", "don't  STOP!")
 
