@@ -1,9 +1,9 @@
 """Token ids of whole texts, with each distinct word encoded once a worker.
 
 The tokenizers this serves drop white space and split at it before they merge,
-so a text's ids are those of its words in a row.  Words are found with Arrow's
-dictionary encoding, the tokenizers library encodes the ones not met before,
-and the ids are laid out with NumPy.  ``TextEncoder`` checks on loading that
+so a text's ids are those of its words in a row.  Words are told apart by
+64-bit hashes, the tokenizers library encodes the ones not met before, and the
+ids are laid out with NumPy.  ``TextEncoder`` checks on loading that
 the tokenizer is of this kind and otherwise encodes every text as it is.
 """
 
@@ -18,8 +18,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from casestar.llm.words import SPACED, WordRule, words_of
+
 # Words kept with their ids in a worker; when full, the memory starts anew.
-MOST_WORDS = 1_500_000
+MOST_WORDS = 2_000_000
+_FOLDED = WordRule(SPACED.separators, lower=True)
 _AT_ONCE = 10_000
 _SAMPLES = ("Two wörds, it's", " a\tb\n12 3.5e-7 ", "x<|y|> ", "ﬁ É ǅ z", "don't  STOP!")
 
@@ -36,7 +39,6 @@ class TextEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.by_word = all(self._ids(t) == [i for w in t.split() for i in self._ids(w)] for t in _SAMPLES)
-        # Lower-casing first only makes words meet; it must not make up a special token.
         self.folds = self.by_word and self._ids("ABC De") == self._ids("abc de")
         self.stops_apart = self.by_word and self._ids("Abc.,") == self._ids("Abc") + self._ids(".,")
         self._forget()
@@ -45,10 +47,19 @@ class TextEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        # Hashes of the words met, ascending, and each one's place in ``first``.
+        self.hashes = np.zeros(0, np.uint64)
+        self.places = np.zeros(0, np.int64)
         self.first = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def _rows(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each word, -1 for words not met."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1, np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.places[at], -1)
+
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, counts = [np.zeros(0, np.uint32)], [0]
         # Few at a time: an encoding holds much more than the ids.
@@ -76,25 +87,26 @@ class TextEncoder:
         texts = texts.cast(pa.large_string()).fill_null("")
         if not self.by_word:
             return self._encode(texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary
-        if self.folds and not pc.any(pc.match_substring(distinct, "<|")).as_py():
-            distinct = pc.ascii_lower(distinct)
-        distinct = distinct.to_pylist()
-        if len(self.known) + len(distinct) > MOST_WORDS:
+        # Folding case only makes words meet; it must not make up a special token.
+        folded = self.folds and not pc.any(pc.match_substring(texts, "<|")).as_py()
+        words = words_of(texts, _FOLDED if folded else SPACED)
+        distinct, sample, place = np.unique(words.hashes, return_index=True, return_inverse=True)
+        rows = self._rows(distinct)
+        if len(self.hashes) + np.count_nonzero(rows < 0) > MOST_WORDS:
             self._forget()
-        new = [w for w in dict.fromkeys(distinct) if w not in self.known]
-        if new:
-            ids, first = self._encode_words(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+            rows = self._rows(distinct)
+        new = np.flatnonzero(rows < 0)
+        if len(new):
+            spans = zip(words.starts[sample[new]], words.ends[sample[new]], strict=True)
+            ids, first = self._encode_words([words.data[a:b].tobytes().decode() for a, b in spans])
+            rows[new] = len(self.first) - 1 + np.arange(len(new))
             self.first = np.concatenate([self.first, first[1:] + self.first[-1]])
             self.ids = np.concatenate([self.ids, ids])
-        place = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))
-        word = place[coded.indices.to_numpy()] if len(distinct) else np.zeros(0, np.int64)
-        ids, ends = _gather(self.ids, self.first, word)
-        lengths = words.value_lengths().to_numpy(zero_copy_only=False)
-        return ids, ends[np.concatenate([[0], np.cumsum(lengths)])]
+            hashes, places = np.concatenate([self.hashes, distinct[new]]), np.concatenate([self.places, rows[new]])
+            order = np.argsort(hashes)
+            self.hashes, self.places = hashes[order], places[order]
+        ids, ends = _gather(self.ids, self.first, rows[place])
+        return ids, ends[words.first]
 
 
 @lru_cache(maxsize=1)
