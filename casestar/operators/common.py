@@ -1,4 +1,4 @@
-"""Shared steps: report de-duplication, parsed dates, wide sums, bounded broadcast."""
+"""Shared steps: report de-duplication, parsed dates, wide sums."""
 
 from __future__ import annotations
 
@@ -11,20 +11,6 @@ from casestar.functions.dates import parse_report_date
 from casestar.operators.reshape import status_id, unpivot_measures
 from casestar.spec import MEASURES
 
-# Largest master-list size that is joined by broadcast; beyond it a shuffle join is used.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint only after counting the table is within ``max_rows``.
-
-    Used for reference tables (the district master list, lineage) whose size
-    does not grow with the lake; counting them is a cheap scan.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def dedupe_reports(cases: DataFrame) -> DataFrame:
     """One row per report_id; copies of a report id are identical rows.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casestar.functions.text import collapse_space
-from casestar.operators.common import bounded_broadcast, dedupe_reports, measure_sums, to_long, with_report_date
+from casestar.operators.common import dedupe_reports, measure_sums, to_long, with_report_date
 from casestar.functions.dates import report_month
 from casestar.session import materialize
 from casestar.spec import MEASURES
@@ -24,7 +24,7 @@ CHECKPOINT_EVERY = 4
 
 def district_root_lineage(regions: DataFrame) -> DataFrame:
     """(district_id, root_id, depth, path root..district, broken)."""
-    links = bounded_broadcast(
+    links = (
         regions.select(F.col("kode_kab").alias("_code"), F.col("parent_kab").alias("_parent"))
     )
     state = regions.select(
@@ -76,7 +76,7 @@ def district_split_closure(regions: DataFrame) -> DataFrame:
         "depth",
         F.posexplode("path").alias("pos", "ancestor_id"),
     ).where(F.col("pos") < F.col("depth"))
-    return pairs.join(bounded_broadcast(formed), "descendant_id", "inner").select(
+    return pairs.join(formed, "descendant_id", "inner").select(
         "ancestor_id",
         "descendant_id",
         (F.col("depth") - F.col("pos")).cast("int").alias("distance"),
@@ -86,7 +86,7 @@ def district_split_closure(regions: DataFrame) -> DataFrame:
 
 def root_district_monthly_totals(cases: DataFrame, regions: DataFrame) -> DataFrame:
     """Monthly totals per status on original (root) district boundaries."""
-    roots = bounded_broadcast(
+    roots = (
         district_root_lineage(regions).select(F.col("district_id").alias("_code"), "root_id")
     )
     reports = with_report_date(
@@ -122,7 +122,7 @@ def resolve_null_district_codes(cases: DataFrame, regions: DataFrame) -> DataFra
             "report_id", "nama_kab"
         )
     ).withColumn("_name", normal("nama_kab"))
-    joined = pending.join(bounded_broadcast(candidates), "_name", "left")
+    joined = pending.join(candidates, "_name", "left")
     match = (
         F.when(F.col("_n").isNull(), F.lit("none"))
         .when(F.col("_n") == 1, F.lit("unique"))

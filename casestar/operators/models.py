@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from casestar.operators.common import dedupe_reports, to_long, wide_sums, with_report_date
 from casestar.spec import MEASURES
 
-FIT_DAYS = 28
+TREND_DAYS = 28
+# Share of the level that the latest day has; the level then stands for three days back.
+FADING = 0.25
 
 
 def daily_series(cases: DataFrame, geo: str = "kode_prov", geo_out: str = "province_id") -> DataFrame:
@@ -34,23 +36,24 @@ def daily_series(cases: DataFrame, geo: str = "kode_prov", geo_out: str = "provi
 def fit_forecast(series: DataFrame, key: str, last_day, horizon: int = 14, damping: float = 0.9) -> DataFrame:
     """Forecast ``horizon`` days after ``last_day`` per (key, status).
 
-    Fit window: the ``FIT_DAYS`` days ending at ``last_day``; missing days are 0.
-    level = mean of the last 7 days, slope = least-squares slope over the
-    window (damped), weekday factor = weekday mean / window mean.
+    Missing days are 0.  level = mean over the whole history, each day weighing
+    ``1 - FADING`` times the next; slope = least-squares slope over the last
+    ``TREND_DAYS`` days (damped); weekday factor = weekday mean / mean of the
+    whole history.  Every series gets a forecast, however long it has been silent.
     """
-    first_day = F.date_sub(last_day, FIT_DAYS - 1)
-    recent = series.where((F.col("report_date") >= first_day) & (F.col("report_date") <= last_day))
+    first_day = F.date_sub(last_day, TREND_DAYS - 1)
+    history = series.where(F.col("report_date") <= last_day)
     x = F.datediff("report_date", first_day).cast("double")
-    mean_x = (FIT_DAYS - 1) / 2.0
-    sxx = FIT_DAYS * (FIT_DAYS * FIT_DAYS - 1) / 12.0
-    last_week = F.col("report_date") > F.date_sub(last_day, 7)
-    fit = recent.groupBy(key, "status").agg(
-        (F.sum((x - mean_x) * F.col("y")) / sxx).alias("slope"),
-        (F.sum("y") / FIT_DAYS).alias("window_mean"),
-        (F.sum(F.when(last_week, F.col("y")).otherwise(0)) / 7.0).alias("level"),
+    mean_x = (TREND_DAYS - 1) / 2.0
+    sxx = TREND_DAYS * (TREND_DAYS * TREND_DAYS - 1) / 12.0
+    age = F.datediff(F.lit(last_day), "report_date")
+    fit = history.groupBy(key, "status").agg(
+        (F.sum(F.when(x >= 0, (x - mean_x) * F.col("y")).otherwise(0)) / sxx).alias("slope"),
+        (F.sum("y") / 7.0).alias("window_mean"),
+        (F.sum(F.col("y") * F.pow(F.lit(1 - FADING), age)) * FADING).alias("level"),
     )
-    weekday = recent.groupBy(key, "status", F.dayofweek("report_date").alias("dow")).agg(
-        (F.sum("y") / (FIT_DAYS / 7.0)).alias("dow_mean")
+    weekday = history.groupBy(key, "status", F.dayofweek("report_date").alias("dow")).agg(
+        F.sum("y").cast("double").alias("dow_mean")
     )
     horizon_days = fit.select(
         key, "status", "slope", "window_mean", "level",
@@ -78,19 +81,13 @@ def province_forecast(cases: DataFrame, horizon: int = 14) -> DataFrame:
 
 
 def unit_profiles(reports: DataFrame) -> DataFrame:
-    """Per (unit, status): median and MAD of the unit's values."""
-    long = to_long(reports.select("unit_id", "report_id", *MEASURES), ["unit_id", "report_id"], "v", zero_nulls=False).where(
-        F.col("v").isNotNull()
+    """Per unit: median and median absolute deviation (MAD) of each measure, as columns."""
+    half = lambda value, name: F.percentile_approx(value, 0.5, 1000).alias(name)
+    centre = reports.groupBy("unit_id").agg(*[half(m, f"{m}_median") for m in MEASURES])
+    spread = reports.join(centre, "unit_id").groupBy("unit_id").agg(
+        *[half(F.abs(F.col(m) - F.col(f"{m}_median")), f"{m}_mad") for m in MEASURES]
     )
-    centre = long.groupBy("unit_id", "status").agg(
-        F.percentile_approx("v", 0.5, 1000).alias("median"), F.count(F.lit(1)).alias("n")
-    )
-    dev = long.join(centre, ["unit_id", "status"]).groupBy("unit_id", "status").agg(
-        F.first("median").alias("median"),
-        F.first("n").alias("n"),
-        F.percentile_approx(F.abs(F.col("v") - F.col("median")), 0.5, 1000).alias("mad"),
-    )
-    return dev
+    return centre.join(spread, "unit_id")
 
 
 def anomaly_scores(cases: DataFrame, threshold: float = 6.0) -> DataFrame:
@@ -100,21 +97,22 @@ def anomaly_scores(cases: DataFrame, threshold: float = 6.0) -> DataFrame:
     with constant counts from dividing by zero.  ``flagged`` when z > threshold.
     """
     reports = with_report_date(dedupe_reports(cases.select("report_id", "unit_id", "tanggal", *MEASURES)))
-    profiles = unit_profiles(reports)
-    long = to_long(reports.select("unit_id", "report_id", "report_date", *MEASURES), ["unit_id", "report_id", "report_date"], "v", zero_nulls=False)
-    scored = long.join(profiles, ["unit_id", "status"], "left").withColumn(
-        "z", F.abs(F.col("v") - F.col("median")) / (F.lit(1.4826) * F.col("mad") + 1)
-    )
-    best = scored.groupBy("report_id", "unit_id", "report_date").agg(
-        F.max_by(F.struct("z", "status", "v", "median"), F.coalesce(F.col("z"), F.lit(-1.0))).alias("top")
-    )
+    scores = []
+    for m in MEASURES:
+        z = F.abs(F.col(m) - F.col(f"{m}_median")) / (F.lit(1.4826) * F.col(f"{m}_mad") + 1)
+        scores.append(
+            F.struct(
+                F.coalesce(z, F.lit(-1.0)).alias("z"), F.lit(m).alias("status"), F.col(m).alias("v"), F.col(f"{m}_median").alias("median")
+            )
+        )
+    best = reports.join(unit_profiles(reports), "unit_id", "left").withColumn("top", F.array_max(F.array(*scores)))
     return best.select(
         "report_id",
         "unit_id",
         "report_date",
-        F.coalesce(F.col("top.z"), F.lit(0.0)).alias("score"),
+        F.greatest(F.col("top.z"), F.lit(0.0)).alias("score"),
         F.col("top.status").alias("top_status"),
         F.col("top.v").alias("top_value"),
         F.col("top.median").alias("unit_median"),
-        (F.coalesce(F.col("top.z"), F.lit(0.0)) > threshold).alias("flagged"),
+        (F.greatest(F.col("top.z"), F.lit(0.0)) > threshold).alias("flagged"),
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from casestar.functions.dates import date_pattern
 from casestar.functions.text import normalize_name
-from casestar.operators.common import bounded_broadcast
 from casestar.spec import MEASURES
 
 
@@ -124,7 +123,7 @@ def unknown_district_codes(cases: DataFrame, regions: DataFrame) -> DataFrame:
     The anti-join against the broadcast master list is narrow, so only the
     few unknown-code rows are shuffled for aggregation.
     """
-    listed = bounded_broadcast(regions.select(F.col("kode_kab").alias("_code")).distinct())
+    listed = regions.select(F.col("kode_kab").alias("_code")).distinct()
     unknown = cases.where(F.col("kode_kab").isNotNull()).join(
         listed, F.col("kode_kab") == F.col("_code"), "left_anti"
     )

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casestar.operators.common import bounded_broadcast
 from casestar.spec import MEASURES
 
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def strict_iso_date_ok(col: str = "tanggal"):
@@ -27,7 +26,7 @@ def case_report_quarantine(cases: DataFrame, regions: DataFrame) -> DataFrame:
     Rules are evaluated row by row against the broadcast master list (a narrow
     join); de-duplication of copies then runs on the failing rows only.
     """
-    listed = bounded_broadcast(
+    listed = (
         regions.select(
             F.col("kode_kab").alias("_code"),
             F.col("kode_prov").alias("_prov"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from casestar.functions.dates import report_month
 from casestar.functions.periods import month_bucket
 from casestar.operators.common import (
-    bounded_broadcast,
     dedupe_reports,
     measure_sums,
     to_long,
@@ -259,7 +258,8 @@ def district_trend_slope(
     observed days: with x = 0..days-1, slope = sum((x - mean_x) * y) / Sxx.
     """
     dated = _dated_reports(cases, "kode_kab")
-    last_day = dated.select(F.max("report_date")).scalar()
+    # Copies of a report cannot change the latest date, and reports without a district count too.
+    last_day = with_report_date(cases.select("tanggal")).select(F.max("report_date")).scalar()
     first_day = F.date_sub(last_day, days - 1)
     recent = dated.where(F.col("report_date") >= first_day)
     daily = recent.groupBy(F.col("kode_kab").alias("district_id"), "report_date").agg(
@@ -319,7 +319,7 @@ def current_boundary_province_monthly(cases: DataFrame, regions: DataFrame) -> D
         cases.select("report_id", "tanggal", "kode_kab", *MEASURES)
     ).where(F.col("kode_kab").isNotNull() & F.col("tanggal").isNotNull())
     per_district = wide_sums(reports, [month_bucket("tanggal").alias("month"), "kode_kab"])
-    current = bounded_broadcast(
+    current = (
         regions.select(F.col("kode_kab").alias("_code"), F.col("kode_prov").alias("province_id"))
     )
     regrouped = per_district.join(current, F.col("kode_kab") == F.col("_code"), "inner")

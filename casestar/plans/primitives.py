@@ -15,6 +15,7 @@ from casestar.functions.periods import month_bucket as month_expr
 from casestar.functions.periods import year_bucket as year_expr
 from casestar.functions.text import split_once as split_expr
 from casestar.operators import dimensions, facts, reshape
+from casestar.operators.common import to_long, wide_sums
 from casestar.operators.keys import dense_row_ids
 from casestar.plans.warehouse import create_star_schema, geo_type, run_database
 from casestar.session import scratch_path
@@ -99,8 +100,8 @@ def unpivot_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpivot_header(spark: SparkSession, folder: str) -> DataFrame:
     """Measure names as rows, from the lake's first row (by report id)."""
-    first = reshape.first_row(reshape.select_columns(case_reports(spark, folder), list(MEASURES)))
-    return reshape.unpivot_header(first)
+    reports = reshape.select_columns(case_reports(spark, folder), ["report_id", *MEASURES])
+    return reshape.unpivot_header(reshape.first_row(reports, ["report_id"]).drop("report_id"))
 
 
 def dimension_lookup_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,12 +124,8 @@ def distinct_by_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def grouped_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Sum per (date text, province, status) with null keys dropped."""
-    long = unpivot_measures(spark, folder)
-    return (
-        long.dropna(subset=["tanggal", "kode_prov"])
-        .groupBy("tanggal", "kode_prov", "status")
-        .agg(F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total"))
-    )
+    keys = ["tanggal", "kode_prov"]
+    return to_long(wide_sums(case_reports(spark, folder).dropna(subset=keys), keys), keys)
 
 
 def dense_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,6 +99,7 @@ def load_warehouse(spark: SparkSession, cases: DataFrame, database: str) -> Data
     writes identical tables.
     """
     frames = prepared_warehouse(spark, cases)
+    create_star_schema(spark, database, geo=geo_type(cases))
     written = []
     for name in WAREHOUSE_TABLES:
         rows, total = catalog.write_replace_counted(frames[name], database, name)
@@ -153,13 +154,12 @@ def ingest_feed(spark: SparkSession, files: DataFrame, database: str, lake_table
 
 
 def star_refresh(spark: SparkSession, files: DataFrame, database: str, lake_table: str = "lake") -> DataFrame:
-    """JSON deliveries to the nine published tables: ingest, create, load.
+    """JSON deliveries to the nine published tables: ingest, then load.
 
     Stops at the first failure.  Every step replaces whole tables, so a run
     restarted from the beginning ends with the same tables as one clean run.
     """
     lake = ingest_feed(spark, files, database, lake_table)
-    create_star_schema(spark, database, geo=geo_type(lake))
     summary = load_warehouse(spark, lake, database)
     lake_row = lake.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
         F.lit("lake").alias("table_name"), "rows", F.lit(None).cast("bigint").alias("total")
@@ -177,9 +177,7 @@ def run_database(spark: SparkSession) -> str:
 # (spark, folder) entry points
 def load_warehouse_job(spark: SparkSession, folder: str) -> DataFrame:
     database = run_database(spark)
-    cases = case_reports(spark, folder)
-    create_star_schema(spark, database, geo=geo_type(cases))
-    return load_warehouse(spark, cases, database)
+    return load_warehouse(spark, case_reports(spark, folder), database)
 
 
 def ingest_feed_to_lake(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,14 +12,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings the jobs rely on; applied only when the session has none of its own.
-RECOMMENDED_CONF: dict[str, str] = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-}
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; raises when none is set."""
@@ -33,14 +25,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Register the configured folder with the SparkContext for checkpoint()."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/casestar/{label}-{uuid.uuid4().hex[:12]}"

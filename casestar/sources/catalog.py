@@ -94,21 +94,3 @@ def write_replace_counted(df: DataFrame, database: str, table: str) -> tuple[int
 
 
 SUMMARY_SCHEMA = "table_name STRING, rows BIGINT, total BIGINT"
-
-
-def table_summary(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
-    """(table_name, rows, total) read back from written tables; total is NULL
-    for tables without a ``total`` column."""
-    parts = []
-    for t in tables:
-        df = spark.table(quoted(database, t))
-        total = F.sum("total").cast("bigint") if "total" in df.columns else F.lit(None).cast("bigint")
-        parts.append(
-            df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"), total.alias("total")).select(
-                F.lit(t).alias("table_name"), "rows", "total"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -46,3 +46,9 @@ def test_anomaly_flags_backlog_burst(spark):
     assert burst["flagged"] and burst["top_status"] == "suspect_diisolasi"
     assert sum(r["flagged"] for r in scores.values()) == 1
     assert all(not math.isnan(r["score"]) for r in scores.values())
+
+
+def test_silent_province_still_gets_a_forecast(spark):
+    rows = series_rows(80, lambda i: 10) + series_rows(40, lambda i: 10, unit=2)
+    forecast = models.province_forecast(lake_rows(spark, rows))
+    assert {r["province_id"]: r["count"] for r in forecast.groupBy("province_id").count().collect()} == {"P1": 154, "P2": 154}
