@@ -22,6 +22,7 @@ from casestar.llm import (
     token_files,
     web_derivatives,
 )
+from casestar.llm.words import limit_batches
 from casestar.session import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
@@ -56,6 +57,7 @@ def page_derivatives(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences."""
+    limit_batches(spark)
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file())
 
 
@@ -117,6 +119,7 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document's ids are in the token files written from all documents, and their checksum."""
+    limit_batches(spark)
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer_file(), END_ID)
     return token_files.read_token_files(spark, path).mapInArrow(

@@ -15,14 +15,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 # Bytes of text handled at a time; bounds the working arrays to some ten times this.
 SLICE_BYTES = 4 << 20
+BATCH_ROWS = 1000
 _FACTOR = np.uint64(0x9E3779B97F4A7C1B)
 _GRAM_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _BYTE_CODES = np.random.default_rng(20240501).integers(1, 2**64, 256, dtype=np.uint64)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of ``BATCH_ROWS``; whole documents are far longer than usual rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 @dataclass(frozen=True)
 class WordRule:
     """Which bytes form words, and whether A-Z count as a-z."""
@@ -87,6 +94,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that the texts of a piece have about ``size`` bytes; a longer text stands alone."""
+    pa.default_memory_pool().release_unused()
     _, offsets = text_bytes(batch.column(column))
     at = 0
     while at < len(offsets) - 1:
