@@ -140,15 +140,21 @@ def export_to_database(
 def ingest_feed(spark: SparkSession, files: DataFrame, database: str, lake_table: str = "lake") -> DataFrame:
     """Replace the lake table with every accepted feed record.
 
-    Rejected records and unreadable files go to ``<lake>_rejected_records`` and
-    ``<lake>_file_audit`` in the same database.  Returns the lake table.
+    Rejected records and files without records go to ``<lake>_rejected_records``
+    and ``<lake>_file_audit`` in the same database.  The bodies are parsed once
+    for all three tables.  Returns the lake table.
     """
     catalog.create_database(spark, database)
-    lake = feed.accepted_records(files).select(*FEED_COLUMNS)
+    judged = materialize(feed.judged_records(files), "feed-records")
+    in_record = F.col("record_index").isNotNull()
+    lake = judged.where(in_record & F.col("reason").isNull()).select("row.*").select(*FEED_COLUMNS)
     catalog.write_replace(lake, database, lake_table)
-    catalog.write_replace(feed.rejected_records(files), database, f"{lake_table}_rejected_records")
+    rejected = judged.where(F.col("reason").isNotNull())
     catalog.write_replace(
-        feed.file_audit(files).where(F.col("parse_status") != "ok"), database, f"{lake_table}_file_audit"
+        rejected.select("file_id", "record_index", "report_id", "reason", "fields"), database, f"{lake_table}_rejected_records"
+    )
+    catalog.write_replace(
+        judged.where(~in_record).select("file_id", "file_name", "parse_status", "shape"), database, f"{lake_table}_file_audit"
     )
     return spark.table(catalog.quoted(database, lake_table))
 
