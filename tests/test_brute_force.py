@@ -7,6 +7,8 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from casestar.functions.dates import parse_report_date
@@ -17,17 +19,38 @@ from casestar.sources.tables import case_reports, feed_files
 from tests.helpers import lake_rows
 
 
-def test_incremental_fold_equals_recompute_and_rerun_is_noop(spark, small_dir):
+class Stopped(Exception):
+    """Stands for a lost driver in the tests."""
+
+
+def test_incremental_fold_survives_a_stop_and_a_rerun(spark, small_dir, monkeypatch):
     cases, files = case_reports(spark, small_dir), feed_files(spark, small_dir)
-    root = scratch_path(spark, "test-fold")
-    incremental.monthly_district_wide(cases).write.partitionBy("month").parquet(f"{root}/totals")
-    assert incremental.fold_new_files(spark, f"{root}/totals", f"{root}/ledger", files) > 0
-    assert incremental.fold_new_files(spark, f"{root}/totals", f"{root}/ledger", files) == 0
-    stored = spark.read.parquet(f"{root}/totals")
-    folded = sorted(map(tuple, stored.select("month", "district_id", *stored.columns[:11]).collect()))
-    direct = incremental.monthly_district_wide(cases.unionByName(
-        incremental.feed_lake_rows(files).drop("file_id"), allowMissingColumns=True))
-    assert folded == sorted(map(tuple, direct.select("month", "district_id", *stored.columns[:11]).collect()))
+    totals = incremental.MonthlyTotals(spark, scratch_path(spark, "test-fold"))
+    totals.create(incremental.monthly_district_wide(cases))
+    before = sorted(map(tuple, totals.current().collect()))
+
+    write = DataFrameWriter.parquet
+    for last in ("/totals/", "/files/"):
+
+        def write_until(self, path, *args, **kwargs):
+            write(self, path, *args, **kwargs)
+            if path.startswith(totals.root) and last in path:
+                raise Stopped
+
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", write_until)
+            with pytest.raises(Stopped):
+                totals.fold(files)
+        assert sorted(map(tuple, totals.current().collect())) == before
+
+    half = files.where("file_id % 2 = 0")
+    assert totals.fold(half) == half.select("file_id").distinct().count()
+    assert totals.fold(files) == files.where("file_id % 2 <> 0").select("file_id").distinct().count()
+    assert totals.fold(files) == 0
+    direct = incremental.monthly_district_wide(
+        cases.unionByName(incremental.feed_lake_rows(files).drop("file_id"), allowMissingColumns=True)
+    )
+    assert sorted(map(tuple, totals.current().collect())) == sorted(map(tuple, direct.collect()))
 
 
 def test_upsert_replaces_whole_rows_and_is_idempotent(spark, small_dir):
