@@ -28,13 +28,18 @@ REVISION_DDL = (
 )
 
 
-def read_landing(spark: SparkSession, folder: str, ddl: str, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet landing folder as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(ddl)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def read_landing(
+    spark: SparkSession, folder: str, ddl: str, batch_bytes: str = "64g", files_per_batch: int | None = None
+) -> DataFrame:
+    """A Parquet landing folder as a stream, oldest files first.
+
+    A micro-batch takes files of about ``batch_bytes``, or ``files_per_batch``
+    files where that is given; size the bytes to what the cluster holds at once.
+    """
+    reader = spark.readStream.schema(ddl)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 # Feed ingest
@@ -66,7 +71,7 @@ def run_feed_ingest(files: DataFrame, out_root: str, checkpoint: str) -> None:
         write_batch(rejected, f"{out_root}/quarantine_records", batch_id)
         write_batch(unreadable, f"{out_root}/quarantine_files", batch_id)
 
-    run_until_done(unique, process, checkpoint)
+    run_until_done(unique, process, checkpoint, reused=True)
 
 
 def feed_ingest_result(spark: SparkSession, out_root: str) -> DataFrame:
@@ -180,7 +185,7 @@ def run_daily_totals_with_lateness(
         closing = sums.where((day_limit <= now) & (F.lit(True) if before is None else (day_limit > before)))
         write_batch(closing, f"{out_root}/closed", batch_id)
 
-    run_until_done(unique, process, checkpoint)
+    run_until_done(unique, process, checkpoint, reused=True)
 
 
 def daily_totals_with_lateness_result(spark: SparkSession, out_root: str) -> DataFrame:
@@ -227,7 +232,7 @@ def run_revision_stream(revisions: DataFrame, report_ids: DataFrame, out_root: s
         write_batch(winners, f"{out_root}/winners", batch_id)
         write_batch(unknown_report.unionByName(unknown_status), f"{out_root}/rejected", batch_id)
 
-    run_until_done(revisions, process, checkpoint)
+    run_until_done(revisions, process, checkpoint, reused=True)
 
 
 def revision_stream_result(spark: SparkSession, lake: DataFrame, out_root: str) -> DataFrame:

@@ -41,11 +41,24 @@ def run_until_done(
     process: Callable[[DataFrame, int], None],
     checkpoint: str,
     output_mode: str = "append",
+    reused: bool = False,
 ) -> StreamingQuery:
-    """Process everything available now in micro-batches, then stop."""
+    """Process everything available now in micro-batches, then stop.
+
+    ``reused`` says that ``process`` writes several outputs; the batch is then
+    kept until all are written instead of being computed for each.
+    """
+
+    def process_kept(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(process)
+        .foreachBatch(process_kept if reused else process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

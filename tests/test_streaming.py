@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from casestar.operators.cleaning import latest_per_unit_day
@@ -12,6 +13,7 @@ from casestar.session import scratch_path
 from casestar.sources.tables import case_reports
 from casestar.spec import GRAINS_BY_TABLE, LAKE_COLUMNS
 from casestar.streaming import jobs
+from casestar.streaming.sinks import write_batch
 from tests.helpers import sorted_rows
 
 
@@ -35,7 +37,7 @@ def landing(spark, small_dir):
 def test_dedupe_stream_and_restart(spark, small_dir, landing):
     root = scratch_path(spark, "test-dedupe")
     for _ in range(2):  # the second run restarts from saved progress and adds nothing
-        jobs.run_report_dedupe(jobs.read_landing(spark, landing, jobs.LAKE_DDL), f"{root}/t", f"{root}/c")
+        jobs.run_report_dedupe(jobs.read_landing(spark, landing, jobs.LAKE_DDL, files_per_batch=1), f"{root}/t", f"{root}/c")
     got = jobs.report_dedupe_result(spark, f"{root}/t")
     want = dedupe_reports(case_reports(spark, small_dir).select(*LAKE_COLUMNS))
     assert sorted_rows(got.collect()) == sorted_rows(want.collect())
@@ -43,7 +45,7 @@ def test_dedupe_stream_and_restart(spark, small_dir, landing):
 
 def test_district_daily_upsert_equals_batch(spark, small_dir, landing):
     root = scratch_path(spark, "test-upsert")
-    jobs.run_district_daily_upsert(jobs.read_landing(spark, landing, jobs.LAKE_DDL), f"{root}/o", f"{root}/c")
+    jobs.run_district_daily_upsert(jobs.read_landing(spark, landing, jobs.LAKE_DDL, files_per_batch=1), f"{root}/o", f"{root}/c")
     got = jobs.district_daily_upsert_result(spark, f"{root}/o")
     want = fact_table(spark, case_reports(spark, small_dir), GRAINS_BY_TABLE["fact_district_daily"]).drop("id")
     assert sorted_rows(got.collect()) == sorted_rows(want.select(*got.columns).collect())
@@ -51,7 +53,7 @@ def test_district_daily_upsert_equals_batch(spark, small_dir, landing):
 
 def test_lateness_totals_match_brute_force(spark, small_dir, landing):
     root = scratch_path(spark, "test-late")
-    jobs.run_daily_totals_with_lateness(jobs.read_landing(spark, landing, jobs.LAKE_DDL), f"{root}/o", f"{root}/c")
+    jobs.run_daily_totals_with_lateness(jobs.read_landing(spark, landing, jobs.LAKE_DDL, files_per_batch=1), f"{root}/o", f"{root}/c")
     got = jobs.daily_totals_with_lateness_result(spark, f"{root}/o")
     rows = dedupe_reports(case_reports(spark, small_dir)).collect()
     from casestar.functions.dates import parse_report_date
@@ -59,7 +61,7 @@ def test_lateness_totals_match_brute_force(spark, small_dir, landing):
     dates = {r["report_id"]: r["d"] for r in case_reports(spark, small_dir).select("report_id", parse_report_date(F.col("tanggal")).alias("d")).collect()}
     import datetime
 
-    want_total, on_time_pairs, late_by_pair = 0, set(), {}
+    want_total, on_time_pairs, late_by_pair, totals = 0, set(), {}, {}
     for r in rows:
         d = dates[r["report_id"]]
         if d is None or r["kode_kab"] is None:
@@ -69,13 +71,44 @@ def test_lateness_totals_match_brute_force(spark, small_dir, landing):
         if r["received_at"].replace(tzinfo=None) < limit:
             want_total += sum(r[m] or 0 for m in jobs.MEASURES)
             on_time_pairs.add(pair)
+            totals[pair] = totals.get(pair, 0) + sum(r[m] or 0 for m in jobs.MEASURES)
         else:
             late_by_pair[pair] = late_by_pair.get(pair, 0) + 1
     want_late = sum(n for p, n in late_by_pair.items() if p in on_time_pairs) * 11
     agg = got.agg(F.sum("total"), F.sum("late"), F.count(F.lit(1))).first()
     assert (agg[0], agg[1], agg[2]) == (want_total, want_late, 11 * len(on_time_pairs))
-    closed = spark.read.parquet(f"{root}/o/closed").select("report_date", "district_id").distinct()
-    assert closed.count() <= len(on_time_pairs)
+    latest = max(r["received_at"] for r in rows).replace(tzinfo=None)
+    want_closed = {
+        pair: total
+        for pair, total in totals.items()
+        if datetime.datetime.combine(pair[0] + datetime.timedelta(days=8), datetime.time()) <= latest
+    }
+    closed = spark.read.parquet(f"{root}/o/closed").collect()
+    assert want_closed and len(closed) == len(want_closed)
+    assert {(r["report_date"], r["district_id"]): sum(r[m] or 0 for m in jobs.MEASURES) for r in closed} == want_closed
+
+
+def test_hourly_arrivals_after_a_stop_equal_batch(spark, small_dir, landing, monkeypatch):
+    root = scratch_path(spark, "test-hourly")
+
+    def run():
+        jobs.run_hourly_arrivals(jobs.read_landing(spark, landing, jobs.LAKE_DDL, files_per_batch=1), f"{root}/o", f"{root}/c")
+
+    def write_and_stop(df, folder, batch_id):
+        write_batch(df, folder, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped behind the write, before the batch is committed")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "write_batch", write_and_stop)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    hour = F.date_trunc("hour", "received_at").alias("window_start")
+    want = case_reports(spark, small_dir).groupBy(hour, F.col("kode_prov").alias("province_id")).agg(
+        F.count("*").alias("rows"), F.count_distinct("report_id").alias("reports")
+    )
+    assert sorted_rows(jobs.hourly_arrivals_result(spark, f"{root}/o").collect()) == sorted_rows(want.collect())
 
 
 def test_latest_per_unit_day_unique(spark, small_dir):
