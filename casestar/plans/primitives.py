@@ -6,8 +6,6 @@ the feed), so every step of the refresh can be run and checked on its own.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +16,9 @@ from casestar.operators import dimensions, facts, reshape
 from casestar.operators.common import to_long, wide_sums
 from casestar.operators.keys import dense_row_ids
 from casestar.plans.warehouse import create_star_schema, geo_type, run_database
-from casestar.session import scratch_path
 from casestar.sources import catalog, feed
 from casestar.sources.tables import case_reports, feed_files, table_path
-from casestar.spec import ATTRIBUTES, GRAINS_BY_TABLE, MEASURES, REQUIRED_COLUMNS
+from casestar.spec import GRAINS_BY_TABLE, MEASURES, REQUIRED_COLUMNS
 
 
 # Sources and sinks
@@ -46,29 +43,11 @@ def lake_write_replace(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Whole-table scan by name of a catalog table over the lake's files."""
-    database = run_database(spark)
-    location = table_path(folder, "case_reports")
-    # One catalog entry per location, so scans of different folders never mix.
-    suffix = hashlib.sha1(location.encode()).hexdigest()[:12]
-    name = catalog.quoted(database, f"case_reports_{suffix}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{location}'")
-    spark.sql(f"REFRESH TABLE {name}")
+    name = catalog.quoted(run_database(spark), "case_reports")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{table_path(folder, 'case_reports')}'")
     return spark.table(name)
 
 
-def create_dim_tables(spark: SparkSession, folder: str) -> DataFrame:
-    database = run_database(spark)
-    catalog.create_dim_tables(spark, database, geo_type(case_reports(spark, folder)))
-    return catalog.describe_tables(spark, database, ["dim_province", "dim_district", "dim_case"])
-
-
-def create_fact_tables(spark: SparkSession, folder: str) -> DataFrame:
-    database = run_database(spark)
-    catalog.create_fact_tables(spark, database, geo_type(case_reports(spark, folder)))
-    tables = [g for g in GRAINS_BY_TABLE]
-    return catalog.describe_tables(spark, database, tables)
-
-
 def warehouse_write_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Replace one warehouse table (monthly province facts) and read it back."""
     database = run_database(spark)
@@ -157,6 +136,3 @@ def month_bucket(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_bucket(spark: SparkSession, folder: str) -> DataFrame:
     return case_reports(spark, folder).select("report_id", "tanggal", year_expr("tanggal").alias("year"))
-
-
-__all__ = ["ATTRIBUTES", "scratch_path"]

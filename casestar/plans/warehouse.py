@@ -23,7 +23,6 @@ from casestar.sources.jdbc import read_jdbc, write_replace_jdbc
 from casestar.sources.tables import case_reports, feed_files
 from casestar.spec import ATTRIBUTES, FACT_GRAINS, FEED_COLUMNS, MEASURES, REQUIRED_COLUMNS, WAREHOUSE_TABLES
 
-DEFAULT_DATABASE = "casestar_warehouse"
 INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -174,10 +173,11 @@ def star_refresh(spark: SparkSession, files: DataFrame, database: str, lake_tabl
 
 
 def run_database(spark: SparkSession) -> str:
-    """The session's warehouse database, created under the shared checkpoint folder."""
-    if not spark.catalog.databaseExists(DEFAULT_DATABASE):
-        catalog.create_database(spark, DEFAULT_DATABASE, scratch_path(spark, "warehouse"))
-    return DEFAULT_DATABASE
+    """A new database under the shared checkpoint folder, so no run replaces another's tables."""
+    path = scratch_path(spark, "warehouse")
+    database = f"casestar_{path.rsplit('-', 1)[1]}"
+    catalog.create_database(spark, database, path)
+    return database
 
 
 # (spark, folder) entry points
@@ -192,10 +192,3 @@ def ingest_feed_to_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_star_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return star_refresh(spark, feed_files(spark, folder), run_database(spark), "lake")
-
-
-def create_star_schema_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the schema with geo id types taken from the lake; describe it."""
-    database = run_database(spark)
-    create_star_schema(spark, database, geo=geo_type(case_reports(spark, folder)))
-    return catalog.describe_tables(spark, database, list(WAREHOUSE_TABLES))

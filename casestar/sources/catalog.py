@@ -7,9 +7,10 @@ validate and compute everything before the first write.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from casestar.spec import DIMENSION_TABLES, FACT_GRAINS
 
@@ -57,28 +58,29 @@ def create_fact_tables(spark: SparkSession, database: str, geo_type: str = "STRI
     create_tables(spark, database, [g.table_name for g in FACT_GRAINS], geo_type)
 
 
-def describe_tables(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
-    """(table_name, position, column_name, data_type) of existing tables."""
-    rows = []
-    for t in tables:
-        for i, field in enumerate(spark.table(quoted(database, t)).schema.fields):
-            rows.append((t, i + 1, field.name, field.dataType.simpleString()))
-    schema = T.StructType(
-        [
-            T.StructField("table_name", T.StringType()),
-            T.StructField("position", T.IntegerType()),
-            T.StructField("column_name", T.StringType()),
-            T.StructField("data_type", T.StringType()),
-        ]
-    )
-    return spark.createDataFrame(rows, schema)
-
-
 def write_replace(df: DataFrame, database: str, table: str) -> None:
     """Replace a catalog table with ``df`` (data and schema)."""
     df.write.mode("overwrite").format("parquet").saveAsTable(quoted(database, table))
 
 
+def publish_version(df: DataFrame, database: str, view: str, columns: list[str]) -> DataFrame:
+    """Write ``df`` as a new table and make ``view`` show its ``columns``; returns the table.
+
+    The new table may be computed from what the view showed before.
+    """
+    spark = df.sparkSession
+    version = f"{view}_{uuid.uuid4().hex[:12]}"
+    write_replace(df, database, version)
+    shown = ", ".join(map(quoted, columns))
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(database, view)} AS SELECT {shown} FROM {quoted(database, version)}")
+    return spark.table(quoted(database, version))
+
+
+def publish_files(spark: SparkSession, path: str, database: str, view: str) -> None:
+    """Make ``view`` show the Parquet files under ``path``."""
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(database, view)} AS SELECT * FROM parquet.{quoted(path)}")
+
+
 def write_replace_counted(df: DataFrame, database: str, table: str) -> tuple[int, int | None]:
     """Replace a table and return (rows, sum of total) of what was written.
 
