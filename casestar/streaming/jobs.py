@@ -29,7 +29,7 @@ REVISION_DDL = (
 
 
 def read_landing(
-    spark: SparkSession, folder: str, ddl: str, batch_bytes: str = "64g", files_per_batch: int | None = None
+    spark: SparkSession, folder: str, ddl: str, batch_bytes: int = 64 << 30, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet landing folder as a stream, oldest files first.
 
