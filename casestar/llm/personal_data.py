@@ -16,11 +16,12 @@ no spans; rows that repeat an id are searched one by one.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,9 @@ KINDS = ("email", "ip", "card", "phone", "id")
 ROUNDS = 3
 LEAST_VALUES = 3
 TRUSTED = 0.6
+# Trusted labels a worker holds at a time; more of them take more passes over the texts.
+SLICE_PATTERNS = 200_000
+_ID = KINDS.index("id")
 
 # A match can only begin where its first run begins, unless a match has just ended there.
 _LOCAL = r"[A-Za-z0-9._%+-]"
@@ -43,7 +47,6 @@ _LABELLED = re.compile(r"[:=#] ?[\"'(<]?([A-Za-z0-9][A-Za-z0-9@._+-]{4,62}[A-Za-
 _LABEL_REACH = 72
 
 _SPANS = "array<struct<start: int, kind: int, end: int>>"
-_NEAR = "array<struct<start: int, end: int, value: string, pattern: string, seed: boolean>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -92,27 +95,25 @@ def _labelled_values(text: str, spans: list[tuple[int, int, int]]) -> list[dict]
     return out
 
 
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _promising(texts: pa.Array) -> np.ndarray:
+    """Places of the texts that can hold personal data at all."""
+    found = pc.or_(pc.match_substring(texts, "@"), pc.match_substring_regex(texts, "[0-9]")).fill_null(False)
+    return np.flatnonzero(found.to_numpy(zero_copy_only=False))
+
+
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each label of a text with the value behind it."""
     for batch in batches:
         texts = batch.column("text")
-        promising = pc.or_(pc.match_substring(texts, "@"), pc.match_substring_regex(texts, "[0-9]")).fill_null(False)
-        spans: list[list] = [[] for _ in range(len(texts))]
-        near: list[list] = [[] for _ in range(len(texts))]
-        for k in np.flatnonzero(promising.to_numpy(zero_copy_only=False)):
+        near = []
+        for k in _promising(texts):
             text = texts[k].as_py()
-            found = base_spans(text)
-            near[k] = _labelled_values(text, found)
-            spans[k] = [{"start": a, "kind": kind, "end": b} for a, kind, b in found]
-        yield pa.record_batch(
-            [batch.column("doc_id"), batch.column("text_key"), pa.array(spans, _SPANS_ARROW), pa.array(near, _NEAR_ARROW)],
-            names=["doc_id", "text_key", "base", "near"],
-        )
+            near += _labelled_values(text, base_spans(text))
+        yield pa.RecordBatch.from_pylist(near, _LINKS_ARROW)
 
 
+_LINKS_ARROW = pa.schema([("pattern", pa.string()), ("value", pa.string()), ("seed", pa.bool_())])
 _SPANS_ARROW = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-_NEAR_ARROW = pa.list_(
-    pa.struct([("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()), ("pattern", pa.string()), ("seed", pa.bool_())])
-)
 
 
 def trusted_patterns(links: DataFrame) -> DataFrame:
@@ -136,29 +137,81 @@ def trusted_patterns(links: DataFrame) -> DataFrame:
     return scores.where((F.col("seeds") >= LEAST_VALUES) & (F.col("score") >= TRUSTED)).select("pattern")
 
 
-def find_personal_data(documents: DataFrame) -> DataFrame:
+def _all_spans(texts: pa.Array, earlier: pa.Array, trusted: frozenset[str]) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
+    """``(place, spans)`` of the texts with personal data; ``earlier`` has spans that other labels gave."""
+    for k in _promising(texts):
+        text = texts[k].as_py()
+        base = base_spans(text)
+        spans = {(s["start"], s["kind"], s["end"]) for s in earlier[k].as_py() or ()}
+        spans.update(base)
+        spans.update(
+            (v["start"], _ID, v["end"]) for v in _labelled_values(text, base) if not v["seed"] and v["pattern"] in trusted
+        )
+        if spans:
+            yield k, sorted(spans)
+
+
+def _finder(trusted: Broadcast) -> Callable[..., Column]:
+    @F.arrow_udf(_SPANS)
+    def find(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        found: list[list] = [[] for _ in range(len(texts))]
+        for k, spans in _all_spans(texts, earlier, trusted.value):
+            found[k] = [{"start": a, "kind": kind, "end": b} for a, kind, b in spans]
+        return pa.array(found, _SPANS_ARROW)
+
+    return find
+
+
+def _masker(trusted: Broadcast) -> Callable[..., Column]:
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array, earlier: pa.Array) -> pa.Array:
+        masked = texts.to_pylist()
+        for k, spans in _all_spans(texts, earlier, trusted.value):
+            at, kept = 0, []
+            for start, kind, end in spans:
+                if start >= at:
+                    kept += [masked[k][at:start], f"<{KINDS[kind]}>"]
+                at = max(at, end)
+            masked[k] = "".join([*kept, masked[k][at:]])
+        return pa.array(masked, texts.type)
+
+    return mask
+
+
+def _search(documents: DataFrame, last_pass: Callable[[Broadcast], Callable[..., Column]], slice_patterns: int) -> DataFrame:
+    """``row`` (a document) and ``found``, what ``last_pass`` makes of its text.
+
+    Documents stay where they are; the trusted labels are sent to them, at most
+    about ``slice_patterns`` at a time.
+    """
+    spark = documents.sparkSession
+    links = documents.select("text").mapInArrow(_links, "pattern string, value string, seed boolean")
+    patterns = materialize(trusted_patterns(links), "trusted-labels")
+    count = patterns.count()
+    passes = 1 if count <= slice_patterns else -(-2 * count // slice_patterns)
+    rows = documents.select(F.struct("*").alias("row"), F.lit(None).cast(_SPANS).alias("found"))
+    for k in range(passes):
+        part = patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(passes)) == k)
+        trusted = spark.sparkContext.broadcast(frozenset(r.pattern for r in part.toLocalIterator()))
+        search = last_pass if k == passes - 1 else _finder
+        rows = rows.withColumn("found", search(trusted)(F.col("row")["text"], F.col("found")))
+        if k < passes - 1:
+            rows = materialize(rows, "personal-data")
+    return rows
+
+
+def find_personal_data(documents: DataFrame, slice_patterns: int = SLICE_PATTERNS) -> DataFrame:
     """All personal data of each document.
 
-    Takes ``doc_id`` and ``text``; returns ``doc_id``, ``text_key`` (a hash of
-    the text), ``base`` (spans of fixed formats) and ``spans`` (these and the
-    identifiers found by their labels), each ordered by start and kind.
+    Takes ``doc_id`` and ``text``; returns ``doc_id``, ``base`` (spans of fixed
+    formats) and ``spans`` (these and the identifiers found by their labels),
+    each ordered by start and kind.
     """
-    keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    found = materialize(
-        keyed.mapInArrow(_search, f"doc_id long, text_key long, base {_SPANS}, near {_NEAR}"), "personal-data"
-    )
-    near = found.where("size(near) > 0").select("doc_id", "text_key", F.inline("near"))
-    patterns = trusted_patterns(near.select("pattern", "value", "seed"))
-    more = (
-        near.where("NOT seed")
-        .join(patterns, "pattern")
-        .groupBy(F.col("doc_id").alias("more_id"), F.col("text_key").alias("more_key"))
-        .agg(F.collect_set(F.struct("start", F.lit(4).alias("kind"), "end")).alias("more"))
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("more_id")) & (F.col("text_key") == F.col("more_key"))
-    none = F.expr(f"CAST(array() AS {_SPANS})")
-    return found.join(more, same, "left").select(
-        "doc_id", "text_key", "base", F.array_sort(F.concat("base", F.coalesce("more", none))).alias("spans")
+    found = _search(documents.select("doc_id", "text"), _finder, slice_patterns)
+    return found.select(
+        F.col("row")["doc_id"].cast("long").alias("doc_id"),
+        F.filter("found", lambda s: s["kind"] != _ID).alias("base"),
+        F.col("found").alias("spans"),
     )
 
 
@@ -174,27 +227,7 @@ def count_kind(spans: str, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
 
 
-def _mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch.column("text").to_pylist()
-        for k, spans in enumerate(batch.column("spans").to_pylist()):
-            at, kept = 0, []
-            for span in spans or ():
-                if span["start"] >= at:
-                    kept += [texts[k][at : span["start"]], f"<{KINDS[span['kind']]}>"]
-                at = max(at, span["end"])
-            if kept:
-                texts[k] = "".join([*kept, texts[k][at:]])
-        place = batch.schema.get_field_index("text")
-        yield batch.set_column(place, batch.schema.field(place), pa.array(texts, batch.schema.field(place).type))
-
-
-def mask_personal_data(documents: DataFrame) -> DataFrame:
+def mask_personal_data(documents: DataFrame, slice_patterns: int = SLICE_PATTERNS) -> DataFrame:
     """``documents`` with every span replaced by its kind in angle brackets, all columns kept."""
-    found = find_personal_data(documents).where("size(spans) > 0").select("doc_id", "text_key", "spans")
-    # Written first, so that the planner knows how small the table of spans is beside the texts.
-    found = materialize(found.dropDuplicates(["doc_id", "text_key"]), "personal-spans")
-    found = found.withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("found_key"))
-    joined = documents.join(found, same, "left").select(*[documents[c] for c in documents.columns], "spans")
-    return joined.mapInArrow(_mask, joined.schema).select(*documents.columns)
+    masked = _search(documents, _masker, slice_patterns)
+    return masked.select(*[(F.col("found") if c == "text" else F.col("row")[c]).alias(c) for c in documents.columns])

@@ -71,3 +71,12 @@ def test_masking_keeps_rows_and_columns(spark):
     assert masked.columns == frame.columns and masked.count() == frame.count()
     texts = {(r.doc_id, r.text) for r in masked.collect()}
     assert {(20, "é account no: <id> end"), (22, None), (1, "other <ip>"), (None, "Some words, account no: <email> and more")} <= texts
+
+
+def test_labels_sent_in_several_slices_find_the_same(spark):
+    """Two kinds of labels, made up for the test, searched one slice of labels at a time."""
+    rows = [(k, f"account no: user{k}@mail.example, reach = 10.0.0.{k}") for k in range(9)]
+    frame = spark.createDataFrame([*rows, (20, "account no: QX-77-1203, reach = host-42x")], "doc_id LONG, text STRING")
+    whole, sliced = (find_personal_data(frame, n).collect() for n in (10, 1))
+    assert sorted(whole) == sorted(sliced) and [len(r.spans) for r in whole if r.doc_id == 20] == [2]
+    assert sorted(mask_personal_data(frame, 10).collect()) == sorted(mask_personal_data(frame, 1).collect())
