@@ -16,7 +16,7 @@ item without words overlaps with nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ SPAN = 10
 SLICE_WORDS = 50_000
 # A document that overlaps in more than this share of its words is dropped whole when cleaning.
 MOST_COVERED = 0.5
+Finish = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 class ItemAutomaton:
@@ -137,7 +138,7 @@ class ItemAutomaton:
                 yield end, covered, items
 
 
-def _match(automaton):
+def _match(automaton, finish: Finish):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: ItemAutomaton = automaton.value
         for batch in batches:
@@ -169,7 +170,7 @@ def _match(automaton):
                 columns["n_words"] = pa.array(np.diff(words.first).astype(np.int64))
                 yield pa.record_batch(list(columns.values()), names=list(columns))
 
-    return match
+    return lambda batches: finish(match(batches))
 
 
 def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,13 +180,16 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("item"), pa.array(rows, pa.list_(pa.int64()))], names=["item", "words"])
 
 
-def find_overlaps(documents: DataFrame, benchmark: DataFrame, span: int = SPAN, slice_words: int = SLICE_WORDS) -> DataFrame:
+def find_overlaps(
+    documents: DataFrame, benchmark: DataFrame, span: int = SPAN, slice_words: int = SLICE_WORDS, finish: Finish = iter
+) -> DataFrame:
     """Add to each document the benchmark passages in it.
 
     ``documents`` keeps its columns and gains ``n_words``, ``hits`` (word
     ranges, end exclusive, that may touch or overlap between passes) and
     ``items`` (ids of the items that occur, as text).  ``benchmark`` has
-    ``item_id`` and ``text``.
+    ``item_id`` and ``text``.  ``finish`` is applied to the resulting batches in the
+    workers that found the last passages.
     """
     spark = documents.sparkSession
     items = materialize(
@@ -208,7 +212,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, span: int = SPAN,
         part = items.where(F.pmod(F.xxhash64("item", "words"), F.lit(passes)) == k)
         rows = [(r.item, [w % 2**64 for w in r.words]) for r in part.toLocalIterator()]
         automaton = spark.sparkContext.broadcast(ItemAutomaton(sorted(rows), span))
-        frame = frame.mapInArrow(_match(automaton), schema)
+        frame = frame.mapInArrow(_match(automaton, finish if k == passes - 1 else iter), schema)
         if k < passes - 1:
             frame = materialize(frame, "overlaps")
     return frame
@@ -248,6 +252,5 @@ def _without_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def remove_overlaps(documents: DataFrame, benchmark: DataFrame, most_covered: float = MOST_COVERED) -> DataFrame:
     """Cut benchmark passages out of the texts; drop documents that mostly consist of them."""
-    found = find_overlaps(documents, benchmark)
-    kept = found.where((F.size("hits") == 0) | (hit_words() <= F.col("n_words") * most_covered))
-    return kept.mapInArrow(_without_hits, kept.schema).select(*documents.columns)
+    found = find_overlaps(documents, benchmark, finish=_without_hits)
+    return found.where((F.size("hits") == 0) | (hit_words() <= F.col("n_words") * most_covered)).select(*documents.columns)
