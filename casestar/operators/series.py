@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casestar.functions.dates import report_month
 from casestar.functions.periods import month_bucket
+from casestar.operators.cleaning import latest_per_unit_day
 from casestar.operators.common import (
     dedupe_reports,
     measure_sums,
@@ -73,8 +74,17 @@ def district_cumulative_totals(cases: DataFrame) -> DataFrame:
 
 def province_rolling_7day(cases: DataFrame) -> DataFrame:
     """Seven-calendar-day trailing sums per province and status."""
+    return _rolling_week(_dated_reports(cases, "kode_prov"))
+
+
+def province_rolling_7day_clean(cases: DataFrame) -> DataFrame:
+    """The same over the latest submission of each unit and day."""
+    return _rolling_week(latest_per_unit_day(cases).where("kode_prov IS NOT NULL"))
+
+
+def _rolling_week(reports: DataFrame) -> DataFrame:
     daily = wide_sums(
-        _dated_reports(cases, "kode_prov"),
+        reports,
         [F.col("kode_prov").alias("province_id"), "report_date"],
     ).withColumn("_day", F.unix_date("report_date"))
     week = Window.partitionBy("province_id").orderBy("_day").rangeBetween(-6, 0)

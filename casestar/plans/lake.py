@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casestar.operators import cleaning, facts, lineage, profiles, quality, revisions, series
+from casestar.operators import cleaning, facts, lineage, profiles, quality, revisions, series, surveillance
 from casestar.operators.common import dedupe_reports
 from casestar.sources.tables import case_reports, region_codes, report_revisions
 from casestar.spec import GRAINS_BY_TABLE, LAKE_COLUMNS
@@ -103,6 +103,10 @@ def province_rolling_7day(spark: SparkSession, folder: str) -> DataFrame:
     return series.province_rolling_7day(case_reports(spark, folder))
 
 
+def province_rolling_7day_clean(spark: SparkSession, folder: str) -> DataFrame:
+    return series.province_rolling_7day_clean(case_reports(spark, folder))
+
+
 def top_districts_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return series.top_districts_by_month(case_reports(spark, folder))
 
@@ -167,3 +171,24 @@ def resolve_null_district_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_rollup_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return facts.rollup_consistency(case_reports(spark, folder))
+
+
+# Alerts, bulletins and restatements
+def district_daily_backlog_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return surveillance.district_daily_backlog_bursts(case_reports(spark, folder))
+
+
+def district_weekly_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return surveillance.district_weekly_alerts(case_reports(spark, folder))
+
+
+def monthly_case_bulletin(spark: SparkSession, folder: str) -> DataFrame:
+    return surveillance.monthly_case_bulletin(case_reports(spark, folder), region_codes(spark, folder))
+
+
+def report_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    return surveillance.report_value_history(case_reports(spark, folder), report_revisions(spark, folder))
+
+
+def province_nowcast(spark: SparkSession, folder: str) -> DataFrame:
+    return surveillance.province_nowcast(case_reports(spark, folder))

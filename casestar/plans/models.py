@@ -14,3 +14,7 @@ def province_case_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.anomaly_scores(case_reports(spark, folder))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return models.forecast_backtest(case_reports(spark, folder))

@@ -18,6 +18,11 @@ def load_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
+def latest_sql(name: str) -> str:
+    """A statement over ``latest``, the latest submission of each unit and day."""
+    return load_sql("latest/reports") + load_sql(f"latest/{name}")
+
+
 def fact_sql(table: str) -> str:
     """The fact template filled in for one fact table."""
     g = GRAINS_BY_TABLE[table]

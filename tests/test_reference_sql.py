@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from casestar.plans import lake, star
-from casestar.plans.reference_sql import SQL_DIR, fact_sql, load_sql
+from casestar.plans.reference_sql import SQL_DIR, fact_sql, latest_sql, load_sql
 from tests.helpers import sorted_rows
 
 TABLES = ["case_reports", "region_codes", "report_revisions"]
@@ -20,6 +20,9 @@ PAIRS["dim_district"] = (star.dim_district, lambda: load_sql("district_dimension
 for path in sorted(SQL_DIR.glob("*.sql")):
     if hasattr(lake, path.stem):
         PAIRS[path.stem] = (getattr(lake, path.stem), lambda n=path.stem: load_sql(n))
+for path in sorted(SQL_DIR.glob("latest/*.sql")):
+    if hasattr(lake, path.stem):
+        PAIRS[path.stem] = (getattr(lake, path.stem), lambda n=path.stem: latest_sql(n))
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
