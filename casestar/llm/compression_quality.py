@@ -9,7 +9,8 @@ documents that no dictionary has seen.
 
 Training reads at most ``SAMPLE_DOCUMENTS`` documents of each label, chosen by
 a hash of their id, and at most ``SAMPLE_PIECES`` pieces of each; scoring reads
-everything.  Null texts count as empty; an empty text gets the score of a text
+everything.  The curve weighs each label by how many it stands for, so the share
+of good labels is that of all labels, however few are read.  Null texts count as empty; an empty text gets the score of a text
 that both dictionaries compress alike.  With labels of one kind only, or none,
 every score is the share of good labels (0.5 without labels).
 """
@@ -91,28 +92,29 @@ def _differences(model: QualityModel):
     return measure
 
 
-def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve, by Newton steps with a little shrinkage."""
+def _fit_curve(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept of a logistic curve, by Newton steps with a little shrinkage; row k counts ``counts[k]`` times."""
     scale = float(np.std(x)) or 1.0
     table = np.stack([x / scale, np.ones(len(x))], axis=1)
     weights, shrink = np.zeros(2), np.diag([1e-2, 1e-4])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(table @ weights, -30, 30)))
-        step = np.linalg.solve((table * (p * (1 - p))[:, None]).T @ table + shrink, table.T @ (y - p) - shrink @ weights)
+        step = np.linalg.solve(
+            (table * (counts * p * (1 - p))[:, None]).T @ table + shrink, table.T @ (counts * (y - p)) - shrink @ weights
+        )
         weights += np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-8:
             break
     return float(weights[0] / scale), float(weights[1])
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
+def fit_quality(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) and the texts they mark."""
     order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
+    usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
     sample = (
-        labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
-        .select("doc_id", F.col("quality").cast("int").alias("quality"))
-        .withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= SAMPLE_DOCUMENTS)
+        usable.withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= sample_documents)
         .withColumn("fitted", F.col("place") % 4 == 0)
         .drop("place")
     )
@@ -125,7 +127,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
         return QualityModel(b"bad", b"good", 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
     model = QualityModel(_train(sorted(pieces[0])), _train(sorted(pieces[1])), 1.0, 0.0)
     scored = marked.where("fitted").drop("fitted").mapInArrow(_differences(model), "quality int, difference double").toPandas()
-    slope, intercept = _fit_curve(scored["difference"].to_numpy(float), scored["quality"].to_numpy(float))
+    stands_for = {r["quality"]: max(1.0, r["count"] / sample_documents) for r in usable.groupBy("quality").count().collect()}
+    slope, intercept = _fit_curve(
+        scored["difference"].to_numpy(float), scored["quality"].to_numpy(float), scored["quality"].map(stands_for).to_numpy(float)
+    )
     return QualityModel(model.bad, model.good, slope, intercept)
 
 

@@ -42,3 +42,14 @@ def test_without_two_kinds_of_labels(spark):
     none = fit_quality(frame, labels.where(F.lit(False)))
     assert {round(r.score, 6) for r in score_quality(frame, none).collect()} == {0.5}
     assert score_quality(frame.where(F.lit(False)), none).collect() == []
+
+
+def test_a_small_sample_keeps_the_share_of_good_labels(spark):
+    """Labels made up for the test: nine of ten are good, whatever the text."""
+    rows = [(k, text, int(k % 10 > 0)) for k, text, _ in made_up_documents(1000)]
+    frame = spark.createDataFrame([r[:2] for r in rows], "doc_id LONG, text STRING")
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows], "doc_id LONG, quality INT")
+    whole, sampled = (
+        score_quality(frame, fit_quality(frame, labels, n)).agg(F.avg("score")).first()[0] for n in (1000, 80)
+    )
+    assert abs(whole - 0.9) < 0.05 and abs(sampled - whole) < 0.05
