@@ -110,11 +110,13 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> tuple[float,
 
 def fit_quality(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) and the texts they mark."""
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    # A limit behind a sort keeps the first rows of every partition only, so no task sorts a whole label.
+    bad, good = (usable.where(F.col("quality") == k).orderBy(*order).limit(sample_documents) for k in (0, 1))
     sample = (
-        usable.withColumn("place", F.row_number().over(order))
-        .where(F.col("place") <= sample_documents)
+        bad.union(good)
+        .withColumn("place", F.row_number().over(Window.partitionBy("quality").orderBy(*order)))
         .withColumn("fitted", F.col("place") % 4 == 0)
         .drop("place")
     )

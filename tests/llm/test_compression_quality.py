@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from casestar.llm import compression_quality
 from casestar.llm.compression_quality import fit_quality, keep_good, score_quality
 
 
@@ -53,3 +54,13 @@ def test_a_small_sample_keeps_the_share_of_good_labels(spark):
         score_quality(frame, fit_quality(frame, labels, n)).agg(F.avg("score")).first()[0] for n in (1000, 80)
     )
     assert abs(whole - 0.9) < 0.05 and abs(sampled - whole) < 0.05
+
+
+def test_labels_are_cut_to_the_sample_before_they_are_ranked(spark, monkeypatch, capsys):
+    """Labels made up for the test; only the sample may reach the ranking."""
+    frame = spark.createDataFrame([r[:2] for r in made_up_documents(60)], "doc_id LONG, text STRING")
+    labels = spark.range(60).selectExpr("id AS doc_id", "CAST(id % 2 AS INT) AS quality")
+    monkeypatch.setattr(compression_quality.F, "broadcast", lambda sample: sample.explain() or sample)
+    fit_quality(frame, labels, 20)
+    plan = capsys.readouterr().out
+    assert plan.count("TakeOrderedAndProject(limit=20") == 2 and plan.index("Window") < plan.index("TakeOrderedAndProject")
