@@ -43,7 +43,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LABEL = re.compile(r"((?:[^\W\d_]{1,30}[ _-])?[^\W\d_]{1,30}) ?[:=#] ?[\"'(<]?$")
-_LABELLED = re.compile(r"[:=#] ?[\"'(<]?([A-Za-z0-9][A-Za-z0-9@._+-]{4,62}[A-Za-z0-9])")
+_LABELLED = re.compile(r"[:=#] ?[\"'(<]?([A-Za-z0-9]++(?:[@._+-]++[A-Za-z0-9]++)*+)")
 _LABEL_REACH = 72
 
 _SPANS = "array<struct<start: int, kind: int, end: int>>"
@@ -86,7 +86,7 @@ def _labelled_values(text: str, spans: list[tuple[int, int, int]]) -> list[dict]
     places = [(a, b, True) for a, _, b in spans]
     for m in _LABELLED.finditer(text):
         a, b = m.span(1)
-        if any(c.isdigit() for c in m[1]) and not any(a < end and start < b for start, _, end in spans):
+        if b - a >= 6 and any(c.isdigit() for c in m[1]) and not any(a < end and start < b for start, _, end in spans):
             places.append((a, b, False))
     out = []
     for a, b, seed in places:

@@ -80,3 +80,11 @@ def test_labels_sent_in_several_slices_find_the_same(spark):
     whole, sliced = (find_personal_data(frame, n).collect() for n in (10, 1))
     assert sorted(whole) == sorted(sliced) and [len(r.spans) for r in whole if r.doc_id == 20] == [2]
     assert sorted(mask_personal_data(frame, 10).collect()) == sorted(mask_personal_data(frame, 1).collect())
+
+
+def test_long_identifiers_are_found_whole(spark):
+    """A signed token made up for the test, behind a label that addresses support."""
+    token = ".".join(["x7" * 150, "Qz-4" * 60, "k9_"[:2] * 40])
+    rows = [*made_up_accounts(), (30, f"account no: {token} end")]
+    masked = mask_personal_data(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
+    assert [r.text for r in masked.collect() if r.doc_id == 30] == ["account no: <id> end"]
