@@ -5,8 +5,8 @@ formats.  They are also the seeds for identifiers without one: a label just
 before a seed (``card no:``, ``contact = "``) is a lexical pattern, and Spark
 scores the graph of patterns and the values behind them.  A pattern is trusted
 as far as its values are, a value that is no seed as far as its patterns are,
-for ``ROUNDS`` rounds.  Patterns that at least ``LEAST_VALUES`` different seeds
-support and whose score reaches ``TRUSTED`` mark the values behind them as
+for ``ROUNDS`` rounds.  Patterns that at least ``LEAST_VALUES`` different trusted
+values support, seeds or found in an earlier round, and whose score reaches ``TRUSTED`` mark the values behind them as
 identifiers (kind ``id``), whatever they look like.
 
 Positions count characters, ends are exclusive.  Null texts are empty and have
@@ -121,20 +121,21 @@ def trusted_patterns(links: DataFrame) -> DataFrame:
 
     A pattern's score is the mean trust in its different values, with one
     doubtful value added; a value's trust is 1 for seeds and otherwise the
-    chance that not all of its patterns are wrong.
+    chance that not all of its trusted patterns are wrong.  Values whose trust
+    reaches ``TRUSTED`` support further patterns in the next round.
     """
     links = materialize(links.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-graph")
     trust = links.withColumn("trust", F.col("seed").cast("double"))
     for k in range(ROUNDS):
-        scores = trust.groupBy("pattern").agg(
-            (F.sum("trust") / (F.count("*") + 1)).alias("score"), F.sum(F.col("seed").cast("int")).alias("seeds")
-        )
+        support = F.sum((F.col("trust") >= TRUSTED).cast("int"))
+        scores = trust.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("score"), support.alias("support"))
+        scores = scores.where((F.col("support") >= LEAST_VALUES) & (F.col("score") >= TRUSTED))
         if k < ROUNDS - 1:
-            supported = links.join(scores.where(F.col("seeds") >= LEAST_VALUES), "pattern", "left")
-            doubt = F.sum(F.log1p(-F.least(F.coalesce("score", F.lit(0.0)), F.lit(0.999))))
-            values = supported.groupBy("value").agg((1 - F.exp(doubt)).alias("found"))
-            trust = links.join(values, "value").withColumn("trust", F.when(F.col("seed"), 1.0).otherwise(F.col("found")))
-    return scores.where((F.col("seeds") >= LEAST_VALUES) & (F.col("score") >= TRUSTED)).select("pattern")
+            doubt = F.sum(F.log1p(-F.least("score", F.lit(0.999))))
+            values = links.join(scores, "pattern").groupBy("value").agg((1 - F.exp(doubt)).alias("found"))
+            found = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("found", F.lit(0.0)))
+            trust = links.join(values, "value", "left").withColumn("trust", found)
+    return scores.select("pattern")
 
 
 def _all_spans(texts: pa.Array, earlier: pa.Array, trusted: frozenset[str]) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:

@@ -88,3 +88,12 @@ def test_long_identifiers_are_found_whole(spark):
     rows = [*made_up_accounts(), (30, f"account no: {token} end")]
     masked = mask_personal_data(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
     assert [r.text for r in masked.collect() if r.doc_id == 30] == ["account no: <id> end"]
+
+
+def test_found_identifiers_support_further_labels(spark):
+    """Accounts made up for the test; no fixed format ever stands behind the second label."""
+    rows = [(k, f"account no: user{k}@mail.example") for k in range(40)]
+    rows += [(50 + k, f"account no: QX-77-{k}, then customer: QX-77-{k}") for k in range(8)]
+    frame = spark.createDataFrame([*rows, (90, "customer: ZZ-81-5"), (91, "order: ZZ-81-6")], "doc_id LONG, text STRING")
+    texts = {r.doc_id: r.text for r in mask_personal_data(frame).collect()}
+    assert texts[90] == "customer: <id>" and texts[91] == "order: ZZ-81-6"
