@@ -1,14 +1,19 @@
-"""Personal data in texts: fixed formats, and identifiers found by the labels they stand behind.
+"""Personal data in texts: fixed formats, keys, and identifiers found by the labels they stand behind.
 
 E-mail addresses, IP addresses, card numbers and phone numbers have fixed
-formats.  They are also the seeds for identifiers without one: a label just
-before a seed (``card no:``, ``contact = "``) is a lexical pattern, and Spark
+formats, and long hexadecimal or mixed runs have the shape of keys (kind
+``id``).  They are also the seeds for identifiers without such a form.  The last
+word before a seed and the last two are lexical patterns, with a separator
+behind them (``card no:``, ``contact = "``) or without (``customer``), and Spark
 scores the graph of patterns and the values behind them.  A pattern is trusted
 as far as its values are, a value that is no seed as far as its patterns are,
 for ``ROUNDS`` rounds.  Patterns that at least ``LEAST_VALUES`` different trusted
 values support, seeds or found in an earlier round, and whose score reaches ``TRUSTED`` mark the values behind them as
 identifiers (kind ``id``), whatever they look like.
 
+Words without a separator stand before much else, so plain words behind them,
+looked up every ``PLAIN_STEP`` characters, count against them.
+
 Positions count characters, ends are exclusive.  Null texts are empty and have
 no spans; rows that repeat an id are searched one by one.
 """
@@ -31,6 +36,7 @@ KINDS = ("email", "ip", "card", "phone", "id")
 ROUNDS = 3
 LEAST_VALUES = 3
 TRUSTED = 0.6
+PLAIN_STEP = 400
 # Trusted labels a worker holds at a time; more of them take more passes over the texts.
 SLICE_PATTERNS = 200_000
 _ID = KINDS.index("id")
@@ -42,8 +48,14 @@ _EMAIL_FROM_START = re.compile(rf"(?<!{_LOCAL}){_EMAIL.pattern}")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_LABEL = re.compile(r"((?:[^\W\d_]{1,30}[ _-])?[^\W\d_]{1,30}) ?[:=#] ?[\"'(<]?$")
-_LABELLED = re.compile(r"[:=#] ?[\"'(<]?([A-Za-z0-9]++(?:[@._+-]++[A-Za-z0-9]++)*+)")
+_LABEL = re.compile(r"(?:([^\W\d_]{1,30})[ _-])?(?<![^\W\d_])([^\W\d_]{1,30})(?: ?([:=#]) ?[\"'(<]?| [\"'(<]?)$")
+# A run of identifier characters with a digit, without the punctuation around it.
+_VALUE = re.compile(
+    r"(?<![A-Za-z0-9@._+-])[@._+-]*+(?=[A-Za-z@._+-]*+[0-9])([A-Za-z0-9]++(?:[@._+-]++[A-Za-z0-9]++)*+)"
+)
+_PLAIN = re.compile(r"(?<=[^\W\d_] )[^\W\d_]")
+_RUN = re.compile(r"[A-Za-z0-9]{24,}+")
+_HEX = re.compile(r"[0-9A-Fa-f]{32,}+")
 _LABEL_REACH = 72
 
 _SPANS = "array<struct<start: int, kind: int, end: int>>"
@@ -81,18 +93,50 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _labelled_values(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """Seeds and other values that stand right behind a label."""
-    places = [(a, b, True) for a, _, b in spans]
-    for m in _LABELLED.finditer(text):
+def _is_key(text: str) -> bool:
+    """Whether a run of letters and digits in ``text`` is long hexadecimal or mixes cases and digits like a key."""
+    for m in _RUN.finditer(text):
+        run = m[0]
+        if _HEX.fullmatch(run):
+            if not run.isdigit():
+                return True
+        elif run.upper() != run != run.lower() and len(re.findall("[0-9]+", run)) >= 3:
+            return True
+    return False
+
+
+def _other_values(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, bool]]:
+    """Values with a digit that lie in none of ``spans`` (in order), and whether they are keys."""
+    at = reach = 0
+    for m in _VALUE.finditer(text):
         a, b = m.span(1)
-        if b - a >= 6 and any(c.isdigit() for c in m[1]) and not any(a < end and start < b for start, _, end in spans):
-            places.append((a, b, False))
-    out = []
-    for a, b, seed in places:
-        if label := _LABEL.search(text[max(0, a - _LABEL_REACH) : a]):
-            out.append({"start": a, "end": b, "value": text[a:b], "pattern": label[1].lower(), "seed": seed})
-    return out
+        while at < len(spans) and spans[at][0] <= a:
+            reach = max(reach, spans[at][2])
+            at += 1
+        if b - a >= 6 and b > reach:
+            yield a, b, _is_key(text[a:b])
+
+
+def _patterns(text: str, at: int) -> list[str]:
+    """The last word before ``at`` and the last two, with the mark ``:`` if a separator is behind them."""
+    label = _LABEL.search(text[max(0, at - _LABEL_REACH) : at])
+    if not label:
+        return []
+    mark = ":" if label[3] else ""
+    last = label[2].lower()
+    return [last + mark] + ([f"{label[1].lower()} {last}{mark}"] if label[1] else [])
+
+
+def _text_links(text: str) -> Iterator[dict]:
+    """Each pattern with the value behind it; plain words behind a pattern have no value."""
+    spans = base_spans(text)
+    for a, b, seed in [*((a, b, True) for a, _, b in spans), *_other_values(text, spans)]:
+        for pattern in _patterns(text, a):
+            yield {"pattern": pattern, "value": text[a:b], "seed": seed}
+    for k in range(PLAIN_STEP // 2, len(text), PLAIN_STEP):
+        if m := _PLAIN.search(text, k, k + PLAIN_STEP):
+            for pattern in _patterns(text, m.start()):
+                yield {"pattern": pattern, "value": None, "seed": False}
 
 
 def _promising(texts: pa.Array) -> np.ndarray:
@@ -102,13 +146,12 @@ def _promising(texts: pa.Array) -> np.ndarray:
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each label of a text with the value behind it."""
+    """The links of all texts."""
     for batch in batches:
         texts = batch.column("text")
         near = []
         for k in _promising(texts):
-            text = texts[k].as_py()
-            near += _labelled_values(text, base_spans(text))
+            near += _text_links(texts[k].as_py())
         yield pa.RecordBatch.from_pylist(near, _LINKS_ARROW)
 
 
@@ -122,14 +165,20 @@ def trusted_patterns(links: DataFrame) -> DataFrame:
     A pattern's score is the mean trust in its different values, with one
     doubtful value added; a value's trust is 1 for seeds and otherwise the
     chance that not all of its trusted patterns are wrong.  Values whose trust
-    reaches ``TRUSTED`` support further patterns in the next round.
+    reaches ``TRUSTED`` support further patterns in the next round.  Each row
+    without a value counts as one more value, with no trust.
     """
-    links = materialize(links.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-graph")
+    graph = links.groupBy("pattern", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("plain"))
+    graph = materialize(graph, "pattern-graph")
+    plain = graph.where("value IS NULL").select("pattern", "plain")
+    links = graph.where("value IS NOT NULL").drop("plain")
     trust = links.withColumn("trust", F.col("seed").cast("double"))
     for k in range(ROUNDS):
         support = F.sum((F.col("trust") >= TRUSTED).cast("int"))
-        scores = trust.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("score"), support.alias("support"))
-        scores = scores.where((F.col("support") >= LEAST_VALUES) & (F.col("score") >= TRUSTED))
+        scores = trust.groupBy("pattern").agg(F.sum("trust").alias("trust"), F.count("*").alias("values"), support.alias("support"))
+        share = F.col("trust") / (F.col("values") + F.coalesce("plain", F.lit(0)) + 1)
+        scores = scores.where(F.col("support") >= LEAST_VALUES).join(plain, "pattern", "left").select("pattern", share.alias("score"))
+        scores = scores.where(F.col("score") >= TRUSTED)
         if k < ROUNDS - 1:
             doubt = F.sum(F.log1p(-F.least("score", F.lit(0.999))))
             values = links.join(scores, "pattern").groupBy("value").agg((1 - F.exp(doubt)).alias("found"))
@@ -146,7 +195,7 @@ def _all_spans(texts: pa.Array, earlier: pa.Array, trusted: frozenset[str]) -> I
         spans = {(s["start"], s["kind"], s["end"]) for s in earlier[k].as_py() or ()}
         spans.update(base)
         spans.update(
-            (v["start"], _ID, v["end"]) for v in _labelled_values(text, base) if not v["seed"] and v["pattern"] in trusted
+            (a, _ID, b) for a, b, key in _other_values(text, base) if key or not trusted.isdisjoint(_patterns(text, a))
         )
         if spans:
             yield k, sorted(spans)

@@ -84,7 +84,7 @@ def test_labels_sent_in_several_slices_find_the_same(spark):
 
 def test_long_identifiers_are_found_whole(spark):
     """A signed token made up for the test, behind a label that addresses support."""
-    token = ".".join(["x7" * 150, "Qz-4" * 60, "k9_"[:2] * 40])
+    token = ".".join(["x7" * 150, "Qz-4" * 60, "k9" * 40])
     rows = [*made_up_accounts(), (30, f"account no: {token} end")]
     masked = mask_personal_data(spark.createDataFrame(rows, "doc_id LONG, text STRING"))
     assert [r.text for r in masked.collect() if r.doc_id == 30] == ["account no: <id> end"]
@@ -97,3 +97,22 @@ def test_found_identifiers_support_further_labels(spark):
     frame = spark.createDataFrame([*rows, (90, "customer: ZZ-81-5"), (91, "order: ZZ-81-6")], "doc_id LONG, text STRING")
     texts = {r.doc_id: r.text for r in mask_personal_data(frame).collect()}
     assert texts[90] == "customer: <id>" and texts[91] == "order: ZZ-81-6"
+
+
+def test_labels_in_prose_and_keys(spark):
+    """Prose, keys and member numbers made up for the test; the words before each label vary."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("aeioulmnrst") for _ in range(rng.randint(2, 7)))
+    prose = lambda n: " ".join(word() for _ in range(n))
+    rows = [(k, f'{prose(90)} token = "{rng.getrandbits(160):040x}" {prose(90)}') for k in range(12)]
+    rows += [(20 + k, f"{prose(90)} member user{k}@mail.example {prose(90)} the 10.0.0.{k} {'the boat ' * 900}") for k in range(12)]
+    rows += [(50, f'{prose(3)} token = "short-77" end'), (51, f"{prose(3)} member QX-77-12 end"), (52, "so the 2024-25 season")]
+    texts = {r.doc_id: r.text for r in mask_personal_data(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()}
+    assert all('token = "<id>"' in texts[k] for k in [*range(12), 50])
+    assert texts[51].endswith("member <id> end") and texts[52] == rows[-1][1]
+
+
+def test_a_key_is_found_whole_though_a_part_looks_like_a_card(spark):
+    """A key made up for the test, with a valid card number inside."""
+    frame = spark.createDataFrame([(1, "see ab4111111111111111cdef0123456789abcdef now")], "doc_id LONG, text STRING")
+    assert [r.text for r in mask_personal_data(frame).collect()] == ["see <id> now"]
