@@ -9,6 +9,8 @@ to the shortest permitted length that holds its contents.
 
 Pieces are dealt at random into groups of about ``GROUP_PIECES``, each packed by
 one task, so the work spreads and only the last few bins of a group have gaps.
+Only their lengths are dealt; the ids join their bins afterwards, so no task
+holds more ids at a time than a bin has.
 Every document has at least its end mark, so null and empty texts are packed too.
 """
 
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +37,48 @@ SEQUENCE_COST = 16
 GROUP_PIECES = 20_000
 
 
-def _count_tokens(tokenizer: str):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_tokens(tokenizer: str, longest: int, end_id: int):
+    """The ids of each text and its end mark, in pieces of at most ``longest``.
+
+    Ids move between tasks as bytes, two for each if all ids of the tokenizer fit.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
+        kind = np.min_scalar_type(max(1 << 8, end_id, *encoder.tokenizer.get_vocab().values()))
         for batch in batches:
-            for piece in slices(batch, size=1 << 20):
-                _, first = encoder.encode(piece.column("text"))
-                yield pa.record_batch([piece.column("doc_id"), pa.array(np.diff(first) + 1)], names=["doc_id", "n_tokens"])
-
-    return count
+            for texts in slices(batch, size=1 << 20):
+                ids, first = encoder.encode(texts.column("text"))
+                ids = np.insert(ids.astype(kind), first[1:], end_id)
+                total = np.diff(first) + 1
+                count = (total - 1) // longest + 1
+                owner = np.repeat(np.arange(len(total)), count)
+                piece = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+                n_tokens = np.minimum(longest, total[owner] - piece * longest)
+                offsets = (np.concatenate([[0], np.cumsum(n_tokens)]) * kind.itemsize).astype(np.int64)
+                yield pa.record_batch(
+                    [
+                        texts.column("doc_id").take(pa.array(owner)),
+                        pa.array(piece, pa.int32()),
+                        pa.array(piece * longest),
+                        pa.array(n_tokens),
+                        pa.Array.from_buffers(
+                            pa.large_binary(), len(owner), [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+                        ).cast(pa.binary()),
+                    ],
+                    names=["doc_id", "piece", "start", "n_tokens", "ids"],
+                )
+
+    return cut
+
+
+def _joined_ids(ids: pa.Array, n_tokens: pa.Array) -> pa.Array:
+    """The ids of each bin from the bytes of its pieces."""
+    size = np.concatenate([[0], np.cumsum(n_tokens.flatten().to_numpy())])
+    data = b"".join(ids.flatten().to_pylist())
+    found = np.frombuffer(data, f"u{len(data) // max(1, size[-1]) or 2}").astype(np.int32)
+    first = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
+    return pa.ListArray.from_arrays(pa.array(size[first], pa.int32()), pa.array(found))
 
 
 def _fill(room: int, lengths: list[int], left: dict[int, int]) -> list[int]:
@@ -93,13 +129,33 @@ def _pack(permitted: tuple[int, ...]):
             place[members, 0] = number
             place[members, 1] = size
             place[members, 2] = np.cumsum(sizes[members]) - sizes[members]
-        return group[["doc_id", "piece", "start", "n_tokens"]].assign(
+        return group[["row", "doc_id", "piece", "start", "n_tokens"]].assign(
             bin_id=(group["part"].to_numpy().astype(np.int64) << 32) + place[:, 0], bin_length=place[:, 1], bin_start=place[:, 2]
         )
 
     return pack
 
 
+def _pieces(documents: DataFrame, tokenizer: str, end_id: int, permitted: tuple[int, ...]) -> DataFrame:
+    cut = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        _cut_tokens(tokenizer, max(permitted), end_id), "doc_id long, piece int, start long, n_tokens long, ids binary"
+    )
+    return materialize(cut.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+
+
+def _places(pieces: DataFrame, permitted: tuple[int, ...]) -> DataFrame:
+    groups = max(1, round(pieces.count() / GROUP_PIECES))
+    return (
+        pieces.drop("ids")
+        .withColumn("part", F.pmod(F.xxhash64("row"), F.lit(groups)).cast("int"))
+        .groupBy("part")
+        .applyInPandas(
+            _pack(tuple(permitted)),
+            "row long, doc_id long, piece int, start long, n_tokens long, bin_id long, bin_length int, bin_start int",
+        )
+    )
+
+
 def pack_documents(documents: DataFrame, tokenizer: str, permitted: tuple[int, ...] = LENGTHS) -> DataFrame:
     """Where each piece of each document goes.
 
@@ -108,26 +164,26 @@ def pack_documents(documents: DataFrame, tokenizer: str, permitted: tuple[int, .
     an end mark), ``bin_id``, ``bin_length`` and ``bin_start``, the piece's place
     in its bin.
     """
-    longest = max(permitted)
-    counted = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _count_tokens(tokenizer), "doc_id long, n_tokens long"
-    )
-    counted = materialize(counted.withColumn("row", F.monotonically_increasing_id()), "token-counts")
-    pieces = counted.select(
-        "doc_id", "row", F.col("n_tokens").alias("total"), F.explode(F.sequence(F.lit(0), F.expr(f"CAST((n_tokens - 1) DIV {longest} AS INT)"))).alias("piece")
-    ).select(
-        "doc_id",
-        "row",
-        "piece",
-        (F.col("piece").cast("long") * longest).alias("start"),
-        F.least(F.lit(longest), F.col("total") - F.col("piece").cast("long") * longest).alias("n_tokens"),
-    )
-    groups = max(1, round((counted.agg(F.sum(F.expr(f"(n_tokens - 1) DIV {longest} + 1"))).first()[0] or 0) / GROUP_PIECES))
-    return (
-        pieces.withColumn("part", F.pmod(F.xxhash64("row", "piece"), F.lit(groups)).cast("int"))
-        .groupBy("part")
-        .applyInPandas(
-            _pack(tuple(permitted)),
-            "doc_id long, piece int, start long, n_tokens long, bin_id long, bin_length int, bin_start int",
-        )
+    return _places(_pieces(documents, tokenizer, 0, permitted), permitted).drop("row")
+
+
+def pack_sequences(documents: DataFrame, tokenizer: str, end_id: int, permitted: tuple[int, ...] = LENGTHS) -> DataFrame:
+    """The training sequences, one row each.
+
+    Takes ``doc_id`` and ``text``; returns ``bin_id``, ``bin_length`` (the
+    permitted length), ``ids`` (the token ids, at most ``bin_length`` and not
+    padded; ``end_id`` ends each document) and ``pieces``, the documents' pieces in
+    the order of their ids: ``bin_start``, ``n_tokens``, ``doc_id``, ``piece`` and
+    ``start``, the piece's place in its document.
+    """
+    pieces = _pieces(documents, tokenizer, end_id, permitted)
+    places = _places(pieces, permitted)
+    held = F.struct("bin_start", "n_tokens", "doc_id", "piece", "start", "ids")
+    bins = pieces.select("row", "ids").join(places, "row").groupBy("bin_id", "bin_length").agg(F.sort_array(F.collect_list(held)).alias("held"))
+    kept = ("bin_start", "n_tokens", "doc_id", "piece", "start")
+    return bins.select(
+        "bin_id",
+        "bin_length",
+        F.arrow_udf(_joined_ids, "array<int>")("held.ids", "held.n_tokens").alias("ids"),
+        F.transform("held", lambda p: F.struct(*[p[c].alias(c) for c in kept])).alias("pieces"),
     )

@@ -26,7 +26,7 @@ from casestar.llm.words import limit_batches
 from casestar.session import scratch_path
 
 TOKENIZER = "word_bpe_49k.json"
-# Id that ends every document in token files.
+# Id that ends every document in token files and training sequences.
 END_ID = 2
 # Of four parts of the documents by the checksum of their id, the one no label is learned from.
 HELD_OUT_PART = 2
@@ -56,9 +56,9 @@ def page_derivatives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The place of every document's tokens in training sequences."""
+    """Training sequences of the tokens of all documents."""
     limit_batches(spark)
-    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file())
+    return packing.pack_sequences(_table(spark, folder, "documents"), tokenizer_file(), END_ID)
 
 
 def quality_model(spark: SparkSession, folder: str) -> compression_quality.QualityModel:

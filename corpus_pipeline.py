@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, documents, folder)`` and works on all that the stage
 before it kept.  All but the last return the columns of ``documents``; the last
-returns where each piece of text goes.
+returns the training sequences with their token ids.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def mask_personal_data(spark: SparkSession, documents: DataFrame, folder: str) -
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Pack the tokens of what is left into training sequences."""
     limit_batches(spark)
-    return packing.pack_documents(documents, queries.tokenizer_file())
+    return packing.pack_sequences(documents, queries.tokenizer_file(), queries.END_ID)
 
 
 STAGES = [

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from casestar.llm import token_files
-from casestar.llm.packing import pack_documents, pack_lengths
+from casestar.llm.packing import pack_documents, pack_lengths, pack_sequences
 from casestar.llm.tokens import TextEncoder
 
 FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("word_bpe_49k.json", "byte_bpe_50k.json")]
@@ -78,3 +78,19 @@ def test_packed_documents_cover_all_tokens(spark):
     long = packed[packed["doc_id"] == 12].sort_values("piece")
     assert long["start"].tolist() == [256 * k for k in range(len(long))] and len(long) == 12
     assert pack_documents(spark.createDataFrame([], "doc_id LONG, text STRING"), FILES[0]).collect() == []
+
+
+def test_sequences_hold_the_ids_of_all_documents(spark):
+    rows = [(k, " ".join(f"word{k} is, {j}" for j in range(k * 7 % 90))) for k in range(60)] + [(70, None), (None, "x"), (3, "again")]
+    frame = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    tokenizer, found = Tokenizer.from_file(FILES[0]), {}
+    for r in pack_sequences(frame, FILES[0], 2, (64, 256)).collect():
+        assert len(r.ids) == sum(p.n_tokens for p in r.pieces) <= r.bin_length and r.bin_length in (64, 256)
+        for p in r.pieces:
+            found.setdefault((p.doc_id, p.start), []).append(r.ids[p.bin_start : p.bin_start + p.n_tokens])
+    want = {}
+    for i, text in rows:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        for k in range(0, len(ids), 256):
+            want.setdefault((i, k), []).append(ids[k : k + 256])
+    assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in want.items()}
