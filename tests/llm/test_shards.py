@@ -26,6 +26,26 @@ def test_capacity_is_the_smallest_possible(spark):
         assert capacity == smallest_capacity(sizes, 6) == max(parts) and len(parts) <= 6
 
 
+def test_a_hot_group_leaves_the_other_shards_even(spark):
+    rng = random.Random(7)
+    for at in (0, 130, 700, 1999):
+        sizes = [rng.randint(50, 150) for _ in range(2000)]
+        sizes[at] = 100_000
+        capacity, cuts = shard_cuts(spark.createDataFrame(list(enumerate(sizes)), "slice INT, size LONG"), 16).first()
+        parts = sorted(sum(sizes[a:b]) for a, b in zip(cuts, [*cuts[1:], len(sizes)]))
+        assert len(parts) == 16 and parts[-1] == capacity == 100_000
+        assert parts[-2] < 1.25 * parts[0], (at, parts)
+
+
+def test_all_shards_are_used_within_the_capacity(spark):
+    rng = random.Random(8)
+    for _ in range(12):
+        sizes = [rng.choice([1, 5, 30, 400]) for _ in range(rng.randint(3, 40))]
+        capacity, cuts = shard_cuts(spark.createDataFrame(list(enumerate(sizes)), "slice INT, size LONG"), 6).first()
+        parts = [sum(sizes[a:b]) for a, b in zip(cuts, [*cuts[1:], len(sizes)])]
+        assert len(parts) == min(6, len(sizes)) and min(parts) > 0 and max(parts) == capacity == smallest_capacity(sizes, 6)
+
+
 def test_documents_are_placed_once_with_their_copies(spark):
     rng = random.Random(4)
     rows = [(k, "wörd " * rng.randint(0, 30) + str(k % 170)) for k in range(400)]
