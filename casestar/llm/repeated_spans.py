@@ -1,14 +1,13 @@
-"""Passages that an earlier document already holds, found by relative Lempel-Ziv factoring.
+"""Passages that an earlier document already holds, found by joining equal blocks.
 
 Every document is a reference for the documents with larger ids.  Its text is
 indexed in blocks: each window of ``WINDOW`` words picks the run of
 ``ANCHOR`` words with the smallest hash in it, and neighbouring windows with
 the same pick make one block, so equal passages are cut into equal blocks
-wherever they stand.  A document is then parsed into factors: a block that an
-earlier document also holds continues a factor.  Where a factor ends inside a
-block, the anchor is known elsewhere but the whole block is not; the windows
+wherever they stand.  A block that an earlier document also holds continues a
+passage.  Where a passage ends inside a block, the anchor is known elsewhere but the whole block is not; the windows
 of such boundary blocks are compared one by one.  A word is removed when a
-window over it has an earlier copy, so every factor of at least ``WINDOW``
+window over it has an earlier copy, so every passage of at least ``WINDOW``
 words is removed whole and nothing shorter is.
 
 Blocks already met in the same slice of input are settled there, and only the
