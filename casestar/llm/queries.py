@@ -17,6 +17,7 @@ from casestar.llm import (
     personal_data,
     repeated_spans,
     rotated_codes,
+    rule_ledger,
     shards,
     similar_documents,
     token_files,
@@ -126,3 +127,16 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(spark, path).mapInArrow(
         token_files.ids_crc32, "doc_id long, start long, n_tokens long, ids_crc32 long"
     )
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements of every document, its failed rules as bits, and whether the current policy keeps it."""
+    ledger = rule_ledger.write_ledger(_table(spark, folder, "documents"))
+    base = [F.col("measured")[name].alias(name) for name in rule_ledger.MEASUREMENTS[:5]]
+    return ledger.select(
+        "doc_id",
+        *base,
+        rule_ledger.fails_policy("base-1").alias("base_failed"),
+        (~rule_ledger.fails_policy("web-2")).alias("kept"),
+        "failures",
+    )
