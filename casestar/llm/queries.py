@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from casestar.llm import (
     benchmark_overlap,
     compression_quality,
+    filter_order,
     packing,
     personal_data,
     repeated_spans,
@@ -140,3 +141,8 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         (~rule_ledger.fails_policy("web-2")).alias("kept"),
         "failures",
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from every source, in all orders."""
+    return filter_order.audit_orders(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
