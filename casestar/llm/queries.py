@@ -21,6 +21,7 @@ from casestar.llm import (
     rule_ledger,
     shards,
     similar_documents,
+    source_terms,
     token_files,
     web_derivatives,
 )
@@ -146,3 +147,9 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove from every source, in all orders."""
     return filter_order.audit_orders(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the terms of every source differ from its language's and from other sources'."""
+    limit_batches(spark)
+    return source_terms.source_divergence(_table(spark, folder, "documents"))
