@@ -298,7 +298,7 @@ def late_report_profile(cases: DataFrame) -> DataFrame:
         dedupe_reports(cases.select("report_id", "tanggal", "received_at"))
     ).where(F.col("report_date").isNotNull())
     day_after = (F.unix_date("report_date").cast("bigint") + 1) * 86400
-    delay = (F.unix_seconds("received_at") - day_after) / 3600.0
+    delay = (F.unix_micros("received_at") - day_after * 1_000_000) / 3.6e9
     d = dated.select(report_month("report_date").alias("month"), delay.alias("delay"))
     return d.groupBy("month").agg(
         F.count(F.lit(1)).alias("reports"),

@@ -5,7 +5,7 @@ as a batch DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casestar.functions.dates import parse_report_date
@@ -132,11 +132,16 @@ def district_daily_upsert_result(spark: SparkSession, out_root: str) -> DataFram
 
 
 # Daily totals that close a week after the day
+def _utc_day(time: Column) -> Column:
+    """Days from 1970-01-01 to the UTC day of a timestamp."""
+    return F.floor(F.unix_seconds(time) / 86400).cast("int")
+
+
 def run_daily_totals_with_lateness(
     reports: DataFrame, out_root: str, checkpoint: str, close_after_days: int = 8
 ) -> None:
-    """On-time reports (received before report_date + ``close_after_days``)
-    are summed per (report_date, district); later ones are dropped and counted.
+    """On-time reports (received before the start of report_date + ``close_after_days``
+    in UTC, whatever the session's time zone) are summed per (report_date, district); later ones are dropped and counted.
 
     Each batch stores its partial sums and late counts; a day's totals are
     emitted to ``closed`` once the stream's arrival time passes its limit.
@@ -151,8 +156,7 @@ def run_daily_totals_with_lateness(
             "received_at",
             *MEASURES,
         ).where(F.col("report_date").isNotNull() & F.col("district_id").isNotNull())
-        limit = F.to_timestamp(F.date_add("report_date", close_after_days))
-        on_time = F.col("received_at") < limit
+        on_time = _utc_day(F.col("received_at")) < F.unix_date("report_date") + close_after_days
         partial = (
             dated.where(on_time)
             .groupBy("report_date", "district_id")
@@ -161,28 +165,23 @@ def run_daily_totals_with_lateness(
         late = dated.where(~on_time).groupBy("report_date", "district_id").agg(
             F.count(F.lit(1)).alias("late")
         )
-        mark = batch.agg(F.max("received_at").alias("arrived_until"))
+        mark = batch.agg(F.max(_utc_day(F.col("received_at"))).alias("arrived_until"))
         write_batch(partial, f"{out_root}/partials", batch_id)
         write_batch(late, f"{out_root}/late", batch_id)
         write_batch(mark, f"{out_root}/marks", batch_id)
         # Emit days whose limit passed by this batch's arrival mark and not before.
         marks = spark.read.parquet(f"{out_root}/marks").where(F.col("batch_id") <= batch_id)
-        now = F.lit(marks.agg(F.max("arrived_until")).first()[0])
-        before_value = marks.where(F.col("batch_id") < batch_id).agg(F.max("arrived_until")).first()[0]
-        before = None if before_value is None else F.lit(before_value)
-        # Only days whose limit falls in (before, now] can close in this batch:
-        # a date range on the column lets the scan skip other row groups.
-        candidates = F.col("report_date") <= F.date_sub(F.to_date(now), close_after_days)
+        now, before = marks.agg(F.max("arrived_until"), F.max(F.when(F.col("batch_id") < batch_id, F.col("arrived_until")))).first()
+        # A range on the date column lets the scan skip other row groups.
+        closes = F.col("report_date") <= F.date_from_unix_date(F.lit(now - close_after_days))
         if before is not None:
-            candidates = candidates & (F.col("report_date") > F.date_sub(F.to_date(before), close_after_days))
-        sums = (
+            closes &= F.col("report_date") > F.date_from_unix_date(F.lit(before - close_after_days))
+        closing = (
             spark.read.parquet(f"{out_root}/partials")
-            .where((F.col("batch_id") <= batch_id) & candidates)
+            .where((F.col("batch_id") <= batch_id) & closes)
             .groupBy("report_date", "district_id")
             .agg(*[F.sum(m).alias(m) for m in MEASURES])
         )
-        day_limit = F.to_timestamp(F.date_add("report_date", close_after_days))
-        closing = sums.where((day_limit <= now) & (F.lit(True) if before is None else (day_limit > before)))
         write_batch(closing, f"{out_root}/closed", batch_id)
 
     run_until_done(unique, process, checkpoint, reused=True)

@@ -51,9 +51,14 @@ def test_district_daily_upsert_equals_batch(spark, small_dir, landing):
     assert sorted_rows(got.collect()) == sorted_rows(want.select(*got.columns).collect())
 
 
-def test_lateness_totals_match_brute_force(spark, small_dir, landing):
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Jakarta"])
+def test_lateness_totals_match_brute_force(spark, small_dir, landing, zone):
     root = scratch_path(spark, "test-late")
-    jobs.run_daily_totals_with_lateness(jobs.read_landing(spark, landing, jobs.LAKE_DDL, files_per_batch=1), f"{root}/o", f"{root}/c")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        jobs.run_daily_totals_with_lateness(jobs.read_landing(spark, landing, jobs.LAKE_DDL, files_per_batch=1), f"{root}/o", f"{root}/c")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     got = jobs.daily_totals_with_lateness_result(spark, f"{root}/o")
     rows = dedupe_reports(case_reports(spark, small_dir)).collect()
     from casestar.functions.dates import parse_report_date
