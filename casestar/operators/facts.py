@@ -7,8 +7,8 @@ Every fact is one computation with two parameters (a ``Grain``):
 2. aggregate in wide form, one row per observed (period, geo) pair, summing
    the eleven measures; partial aggregation runs map-side, so a hot district
    costs one row per map task, not one per report;
-3. write those totals once (a reliable checkpoint), then number the pairs
-   1..N in byte order without a global sort (``keys``);
+3. sort those totals in ranges, write them once and number the pairs 1..N in
+   byte order without a global sort (``keys``);
 4. unpivot to eleven rows per pair, attach the status id (a constant map
    for the standard statuses, a broadcast join on an eleven-row ``dim_case``
    when one is given), and derive
@@ -61,24 +61,16 @@ def fact_table(
     cases: DataFrame,
     grain: Grain,
     dim_case: DataFrame | None = None,
-    stage_totals: bool = True,
 ) -> DataFrame:
     """One fact table: (id, <geo>_id, case_id, <period>, total).
 
     ``cases`` may be the raw lake or any pre-aggregate of it that keeps the
     attribute columns and holds partial measure sums.  ``dim_case`` defaults to
     the standard eleven statuses; a status missing from it drops its rows
-    while the other ids stay unchanged.  ``stage_totals=False`` skips writing
-    the grain totals when ``cases`` is itself a small staged aggregate.
+    while the other ids stay unchanged.
     """
     period, geo = grain.period_column, grain.geo_column
-    # The totals are read twice (per-period counts, then numbering); writing
-    # them once keeps the lake to a single scan.  They hold one row per
-    # observed (period, geo) pair, so the write is small at any lake size.
-    totals = grain_totals(cases, grain)
-    if stage_totals:
-        totals = materialize(totals, "grain-totals")
-    wide = dense_row_ids(totals, [period, geo], id_col="pair_rank")
+    wide = dense_row_ids(grain_totals(cases, grain), [period, geo], id_col="pair_rank")
     return _ids_and_status(spark, wide, grain, dim_case)
 
 
@@ -113,9 +105,7 @@ def all_fact_tables(
     """All six fact tables, numbered in one pass.
 
     The six grains' (period, geo) totals are stacked with a table tag and
-    numbered together: offsets per (table, period) come from one window
-    partitioned by table, row numbers from one window partitioned by (table,
-    period).  The numbered totals (one row per observed pair and grain) are
+    numbered together, each table from 1.  The numbered totals (one row per observed pair and grain) are
     written once, and each fact is a filter of them.  Needs both geo codes
     to share a type; otherwise each fact is numbered on its own.
     """

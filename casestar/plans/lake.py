@@ -5,8 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casestar.operators import cleaning, facts, lineage, profiles, quality, revisions, series, surveillance
+from casestar.operators import (
+    active_units,
+    cleaning,
+    complete_totals,
+    district_history,
+    facts,
+    level_shifts,
+    lineage,
+    name_matching,
+    profiles,
+    quality,
+    revisions,
+    series,
+    surveillance,
+)
 from casestar.operators.common import dedupe_reports
+from casestar.session import materialize
 from casestar.sources.tables import case_reports, region_codes, report_revisions
 from casestar.spec import GRAINS_BY_TABLE, LAKE_COLUMNS
 
@@ -192,3 +207,30 @@ def report_value_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def province_nowcast(spark: SparkSession, folder: str) -> DataFrame:
     return surveillance.province_nowcast(case_reports(spark, folder))
+
+
+# Districts over time and reports without a usable district
+def dim_district_history(spark: SparkSession, folder: str) -> DataFrame:
+    return district_history.district_versions(case_reports(spark, folder))
+
+
+def reports_with_places(spark: SparkSession, folder: str) -> DataFrame:
+    return district_history.reports_with_places(case_reports(spark, folder))
+
+
+def match_misspelt_districts(spark: SparkSession, folder: str) -> DataFrame:
+    return name_matching.match_district_names(case_reports(spark, folder), region_codes(spark, folder))
+
+
+def district_monthly_complete(spark: SparkSession, folder: str) -> DataFrame:
+    return complete_totals.complete_district_months(case_reports(spark, folder), region_codes(spark, folder))
+
+
+def district_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return level_shifts.district_level_shifts(case_reports(spark, folder))
+
+
+def province_active_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing four-week counts from daily sketches, which are stored first."""
+    sketches = materialize(active_units.unit_sketches(case_reports(spark, folder)), "unit-sketches")
+    return active_units.trailing_active_units(sketches)

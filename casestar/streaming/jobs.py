@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casestar.functions.dates import parse_report_date
-from casestar.operators.common import to_long
-from casestar.operators.revisions import apply_winners, normalized_revisions
+from casestar.operators.common import dedupe_reports, to_long
+from casestar.operators.revisions import normalized_revisions, winning_revisions
 from casestar.sources import feed
+from casestar.sources.buckets import BucketedTable
 from casestar.spec import FEED_COLUMNS, LAKE_COLUMNS, MEASURES
-from casestar.streaming.sinks import latest_per_key, read_batches, run_until_done, write_batch
+from casestar.streaming.sinks import read_batches, run_until_done, write_batch
 
 LAKE_DDL = (
     "report_id BIGINT, unit_id BIGINT, tanggal STRING, kode_prov STRING, nama_prov STRING, "
@@ -26,6 +27,11 @@ REVISION_DDL = (
     "revision_id BIGINT, report_id BIGINT, status STRING, new_total BIGINT, "
     "revised_at TIMESTAMP, reason STRING"
 )
+# What set a corrected measure.
+VERSION = "struct<revised_at: timestamp, revision_id: bigint, new_total: bigint>"
+# Buckets of the tables that batches change; totals are bounded by days and districts, reports are not.
+TOTALS_BUCKETS = 16
+REPORT_BUCKETS = 256
 
 
 def read_landing(
@@ -106,26 +112,34 @@ def report_dedupe_result(spark: SparkSession, target: str) -> DataFrame:
 
 # Daily district totals, upserted
 def run_district_daily_upsert(reports: DataFrame, out_root: str, checkpoint: str) -> None:
-    """Running totals per (date text, district) in keyed state, update mode.
+    """Keep the totals per (date text, district) in ``out_root/totals``, right after every batch.
 
-    Each batch writes the changed groups' current totals to a changelog; the
-    latest row per group is the upserted target.
+    The running totals are keyed streaming state; each batch puts the current
+    totals of the groups it changed in the place of the old ones.  They are
+    whole totals, not differences, so a batch that is run again changes nothing.
     """
     totals = (
-        reports.where(F.col("kode_kab").isNotNull())
+        reports.where(F.col("kode_kab").isNotNull() & F.col("tanggal").isNotNull())
         .groupBy(F.col("tanggal").alias("date"), F.col("kode_kab").alias("district_id"))
         .agg(*[F.sum(m).alias(m) for m in MEASURES])
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_root}/changelog", batch_id)
+        target = _district_totals(batch.sparkSession, out_root)
+        if batch_id == 0:
+            target.create(batch)
+        else:
+            target.upsert(batch)
 
-    run_until_done(totals, process, checkpoint, output_mode="update")
+    run_until_done(totals, process, checkpoint, output_mode="update", reused=True)
+
+
+def _district_totals(spark: SparkSession, out_root: str) -> BucketedTable:
+    return BucketedTable(spark, f"{out_root}/totals", ["date", "district_id"], TOTALS_BUCKETS)
 
 
 def district_daily_upsert_result(spark: SparkSession, out_root: str) -> DataFrame:
-    ddl = "date STRING, district_id STRING, " + ", ".join(f"{m} BIGINT" for m in MEASURES)
-    current = latest_per_key(read_batches(spark, f"{out_root}/changelog", ddl), ["date", "district_id"])
+    current = _district_totals(spark, out_root).read()
     return to_long(current, ["date", "district_id"], with_case_id=True).select(
         "date", "district_id", "case_id", "total"
     )
@@ -208,41 +222,51 @@ def daily_totals_with_lateness_result(spark: SparkSession, out_root: str) -> Dat
 
 
 # Corrections
-def run_revision_stream(revisions: DataFrame, report_ids: DataFrame, out_root: str, checkpoint: str) -> None:
-    """Per batch: the winning version per (report, measure) among valid
-    corrections, plus the rejected ones.  ``max`` over (revised_at,
-    revision_id, new_total) is commutative and idempotent, so the final
-    winners do not depend on arrival order, batch split or duplicates.
+def run_revision_stream(revisions: DataFrame, lake: DataFrame, out_root: str, checkpoint: str) -> None:
+    """Merge each batch of corrections into ``out_root/reports``; rejected ones go to ``out_root/rejected``.
+
+    The first batch writes the reports of ``lake`` there.  Beside each measure
+    the table keeps the version that set it, and a later version only gives way
+    to a larger (revised_at, revision_id).  The values therefore do not depend on
+    arrival order, batch split or duplicates, and only buckets with corrected
+    reports are written.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        revs = normalized_revisions(batch)
-        known = revs.join(report_ids, "report_id", "left_semi")
-        valid = known.where(F.col("measure").isin(*MEASURES))
-        winners = valid.groupBy("report_id", "measure").agg(
-            F.max(F.struct("revised_at", "revision_id", "new_total")).alias("version")
-        )
-        unknown_report = revs.join(report_ids, "report_id", "left_anti").select(
-            "revision_id", "report_id", "status", F.lit("unknown_report").alias("reason")
+        target = _corrected_reports(batch.sparkSession, out_root)
+        if batch_id == 0:
+            unrevised = [F.lit(None).cast(VERSION).alias(f"w__{m}") for m in MEASURES]
+            target.create(dedupe_reports(lake.select("report_id", *MEASURES)).select("*", *unrevised))
+        known = target.read().select("report_id").withColumn("_known", F.lit(True))
+        revs = normalized_revisions(batch).join(known, "report_id", "left")
+        reason = F.when(F.col("_known").isNull(), "unknown_report").when(~F.col("measure").isin(*MEASURES), "unknown_status")
+        judged = revs.withColumn("rejected", reason)
+        write_batch(
+            judged.where("rejected IS NOT NULL").select("revision_id", "report_id", "status", F.col("rejected").alias("reason")),
+            f"{out_root}/rejected",
+            batch_id,
         )
-        unknown_status = known.where(~F.col("measure").isin(*MEASURES)).select(
-            "revision_id", "report_id", "status", F.lit("unknown_status").alias("reason")
-        )
-        write_batch(winners, f"{out_root}/winners", batch_id)
-        write_batch(unknown_report.unionByName(unknown_status), f"{out_root}/rejected", batch_id)
+        target.merge(winning_revisions(judged.where("rejected IS NULL").select(*batch.columns)), _take_later_versions)
 
     run_until_done(revisions, process, checkpoint, reused=True)
 
 
-def revision_stream_result(spark: SparkSession, lake: DataFrame, out_root: str) -> DataFrame:
-    """The lake's measures after every correction merged so far."""
-    ddl = "report_id BIGINT, measure STRING, version STRUCT<revised_at: TIMESTAMP, revision_id: BIGINT, new_total: BIGINT>"
-    parts = read_batches(spark, f"{out_root}/winners", ddl)
-    wide = parts.groupBy("report_id").agg(
-        *[F.max(F.when(F.col("measure") == m, F.col("version"))).alias(f"w__{m}") for m in MEASURES]
-    )
-    reports = lake.dropDuplicates(["report_id"]).select("report_id", *MEASURES)
-    return apply_winners(reports, wide, ["report_id", *MEASURES])
+def _corrected_reports(spark: SparkSession, out_root: str) -> BucketedTable:
+    return BucketedTable(spark, f"{out_root}/reports", ["report_id"], REPORT_BUCKETS)
+
+
+def _take_later_versions(reports: DataFrame, winners: DataFrame) -> DataFrame:
+    new = winners.withColumnsRenamed({f"w__{m}": f"new__{m}" for m in MEASURES})
+    joined = reports.join(new, "report_id", "left")
+    versions = {f"w__{m}": F.greatest(f"w__{m}", f"new__{m}") for m in MEASURES}
+    values = {m: F.when(F.col(f"w__{m}").isNotNull(), F.col(f"w__{m}.new_total")).otherwise(F.col(m)) for m in MEASURES}
+    return joined.withColumns(versions).withColumns(values).select(*reports.columns)
+
+
+def revision_stream_result(spark: SparkSession, out_root: str) -> DataFrame:
+    """Each report's measures after every correction merged so far, and how many of them are corrected."""
+    revised = sum((F.col(f"w__{m}").isNotNull().cast("int") for m in MEASURES), F.lit(0))
+    return _corrected_reports(spark, out_root).read().select("report_id", *MEASURES, revised.alias("revised"))
 
 
 # Hourly arrivals

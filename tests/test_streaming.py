@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from casestar.operators.cleaning import latest_per_unit_day
 from casestar.operators.common import dedupe_reports
-from casestar.operators.facts import fact_table
+from casestar.operators.facts import fact_totals
+from casestar.operators.revisions import apply_report_revisions, revision_rejects
 from casestar.session import scratch_path
-from casestar.sources.tables import case_reports
+from casestar.sources.buckets import BucketedTable
+from casestar.sources.tables import case_reports, report_revisions
 from casestar.spec import GRAINS_BY_TABLE, LAKE_COLUMNS
 from casestar.streaming import jobs
 from casestar.streaming.sinks import write_batch
@@ -43,12 +45,55 @@ def test_dedupe_stream_and_restart(spark, small_dir, landing):
     assert sorted_rows(got.collect()) == sorted_rows(want.collect())
 
 
-def test_district_daily_upsert_equals_batch(spark, small_dir, landing):
+def stop_once(monkeypatch, owner, name, call):
+    """Make the given call of ``owner.name`` (from 1) do its work and then fail."""
+    whole, calls = getattr(owner, name), []
+
+    def stopping(*args):
+        result = whole(*args)
+        calls.append(1)
+        if len(calls) == call:
+            raise RuntimeError("stopped behind the write, before the batch is committed")
+        return result
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
+def test_district_totals_are_right_after_each_run_and_a_stop(spark, small_dir, monkeypatch):
     root = scratch_path(spark, "test-upsert")
-    jobs.run_district_daily_upsert(jobs.read_landing(spark, landing, jobs.LAKE_DDL, files_per_batch=1), f"{root}/o", f"{root}/c")
-    got = jobs.district_daily_upsert_result(spark, f"{root}/o")
-    want = fact_table(spark, case_reports(spark, small_dir), GRAINS_BY_TABLE["fact_district_daily"]).drop("id")
-    assert sorted_rows(got.collect()) == sorted_rows(want.select(*got.columns).collect())
+    cases = case_reports(spark, small_dir).select(*LAKE_COLUMNS)
+    stop_once(monkeypatch, BucketedTable, "upsert", 1)
+    for number in range(2):
+        part = F.pmod("report_id", F.lit(2)) == number
+        cases.where(part).coalesce(2).write.mode("append").parquet(f"{root}/landing")
+        for attempt in range(2):
+            stream = jobs.read_landing(spark, f"{root}/landing", jobs.LAKE_DDL)
+            try:
+                jobs.run_district_daily_upsert(stream, f"{root}/o", f"{root}/c")
+            except StreamingQueryException:
+                assert (number, attempt) == (1, 0)
+        got = jobs.district_daily_upsert_result(spark, f"{root}/o")
+        want = fact_totals(spark.read.parquet(f"{root}/landing"), GRAINS_BY_TABLE["fact_district_daily"])
+        assert sorted_rows(got.collect()) == sorted_rows(want.select(*got.columns).collect())
+
+
+def test_corrections_in_any_order_and_after_a_stop_equal_batch(spark, small_dir, monkeypatch):
+    root = scratch_path(spark, "test-corrections")
+    cases, corrections = case_reports(spark, small_dir), report_revisions(spark, small_dir)
+    stop_once(monkeypatch, BucketedTable, "merge", 2)
+    for number in range(2):  # the later corrections arrive first
+        later = F.col("revised_at") > F.lit("2021-06-01")
+        corrections.where(later if number == 0 else ~later).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        for attempt in range(2):
+            stream = jobs.read_landing(spark, f"{root}/landing", jobs.REVISION_DDL)
+            try:
+                jobs.run_revision_stream(stream, cases, f"{root}/o", f"{root}/c")
+            except StreamingQueryException:
+                assert (number, attempt) == (1, 0)
+    got = jobs.revision_stream_result(spark, f"{root}/o")
+    assert sorted_rows(got.collect()) == sorted_rows(apply_report_revisions(cases, corrections).select(*got.columns).collect())
+    rejected = spark.read.parquet(f"{root}/o/rejected").select("revision_id", "report_id", "status", "reason")
+    assert sorted_rows(rejected.distinct().collect()) == sorted_rows(revision_rejects(cases, corrections).collect())
 
 
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Jakarta"])
