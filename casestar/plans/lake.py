@@ -19,6 +19,7 @@ from casestar.operators import (
     revisions,
     series,
     surveillance,
+    vintages,
 )
 from casestar.operators.common import dedupe_reports
 from casestar.session import materialize
@@ -209,6 +210,10 @@ def province_nowcast(spark: SparkSession, folder: str) -> DataFrame:
     return surveillance.province_nowcast(case_reports(spark, folder))
 
 
+def monthly_totals_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    return vintages.monthly_totals_as_known(case_reports(spark, folder), report_revisions(spark, folder))
+
+
 # Districts over time and reports without a usable district
 def dim_district_history(spark: SparkSession, folder: str) -> DataFrame:
     return district_history.district_versions(case_reports(spark, folder))
