@@ -8,8 +8,9 @@ the probability of a good label by a logistic curve fitted on labelled
 documents that no dictionary has seen.
 
 Training reads at most ``SAMPLE_DOCUMENTS`` documents of each label, chosen by
-a hash of their id, and at most ``SAMPLE_PIECES`` pieces of each; scoring reads
-everything.  The curve weighs each label by how many it stands for, so the share
+a hash of their id.  The dictionaries of each label are made from about
+``SAMPLE_PIECES`` pieces at most, drawn alike from all pieces of these documents;
+scoring reads everything.  A document with both labels counts for both.  The curve weighs each label by how many it stands for, so the share
 of good labels is that of all labels, however few are read.  Null texts count as empty; an empty text gets the score of a text
 that both dictionaries compress alike.  With labels of one kind only, or none,
 every score is the share of good labels (0.5 without labels).
@@ -17,6 +18,7 @@ every score is the share of good labels (0.5 without labels).
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 512
 DICTIONARY_BYTES = 256 * 1024
 SAMPLE_DOCUMENTS = 4000
-SAMPLE_PIECES = 16
+SAMPLE_PIECES = 24_000
 LEVEL = 3
 # Scores from here on predict a good label.
 ACCEPTED = 0.7
@@ -49,16 +51,19 @@ def _pieces(text: bytes) -> list[bytes]:
     return [text[k : k + PIECE_BYTES] for k in range(0, len(text), PIECE_BYTES)]
 
 
-def _sample_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces spread evenly over each document."""
-    for batch in batches:
-        labels, found = [], []
-        for quality, text in zip(batch.column("quality").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            pieces = _pieces((text or "").encode())
-            picked = sorted({k * len(pieces) // SAMPLE_PIECES for k in range(SAMPLE_PIECES)}) if pieces else []
-            found += [pieces[k] for k in picked]
-            labels += [quality] * len(picked)
-        yield pa.record_batch([pa.array(labels, pa.int32()), pa.array(found, pa.binary())], names=["quality", "piece"])
+def _sample_pieces(shares: dict[int, float]):
+    """The share of all pieces of each label, chosen by their checksum."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, found = [], []
+            for quality, text in zip(batch.column("quality").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                picked = [piece for piece in _pieces((text or "").encode()) if zlib.crc32(piece) < shares[quality] * 2**32]
+                found += picked
+                labels += [quality] * len(picked)
+            yield pa.record_batch([pa.array(labels, pa.int32()), pa.array(found, pa.binary())], names=["quality", "piece"])
+
+    return sample
 
 
 def _train(pieces: list[bytes]) -> bytes:
@@ -122,7 +127,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample_documents: int =
     )
     marked = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").drop("doc_id")
     pieces: dict[int, list[bytes]] = {0: [], 1: []}
-    for row in marked.where("NOT fitted").mapInArrow(_sample_pieces, "quality int, piece binary").collect():
+    unfitted = marked.where("NOT fitted")
+    counted = unfitted.groupBy("quality").agg(F.sum(F.ceil(F.octet_length("text") / PIECE_BYTES)).alias("pieces")).collect()
+    shares = {r.quality: min(1.0, SAMPLE_PIECES / max(1, r.pieces or 0)) for r in counted}
+    for row in unfitted.mapInArrow(_sample_pieces(shares), "quality int, piece binary").collect():
         pieces[row.quality].append(bytes(row.piece))
     if not pieces[0] or not pieces[1]:
         share = (len(pieces[1]) > 0) + 0.5 * (not pieces[0] and not pieces[1])

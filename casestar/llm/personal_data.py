@@ -6,13 +6,14 @@ formats, and long hexadecimal or mixed runs have the shape of keys (kind
 word before a seed and the last two are lexical patterns, with a separator
 behind them (``card no:``, ``contact = "``) or without (``customer``), and Spark
 scores the graph of patterns and the values behind them.  A pattern is trusted
-as far as its values are, a value that is no seed as far as its patterns are,
-for ``ROUNDS`` rounds.  Patterns that at least ``LEAST_VALUES`` different trusted
+as far as its values are, a value that is no seed as far as its patterns are, in
+as many rounds as find anything new.  Patterns that at least ``LEAST_VALUES`` different trusted
 values support, seeds or found in an earlier round, and whose score reaches ``TRUSTED`` mark the values behind them as
 identifiers (kind ``id``), whatever they look like.
 
-Words without a separator stand before much else, so plain words behind them,
-looked up every ``PLAIN_STEP`` characters, count against them.
+Words without a separator stand before much else, so every plain word behind
+them counts against them.  This takes a second pass over the texts, for the
+patterns that would be trusted otherwise.
 
 Positions count characters, ends are exclusive.  Null texts are empty and have
 no spans; rows that repeat an id are searched one by one.
@@ -21,7 +22,9 @@ no spans; rows that repeat an id are searched one by one.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +36,8 @@ from pyspark.sql import functions as F
 from casestar.session import materialize
 
 KINDS = ("email", "ip", "card", "phone", "id")
-ROUNDS = 3
 LEAST_VALUES = 3
 TRUSTED = 0.6
-PLAIN_STEP = 400
 # Trusted labels a worker holds at a time; more of them take more passes over the texts.
 SLICE_PATTERNS = 200_000
 _ID = KINDS.index("id")
@@ -53,7 +54,8 @@ _LABEL = re.compile(r"(?:([^\W\d_]{1,30})[ _-])?(?<![^\W\d_])([^\W\d_]{1,30})(?:
 _VALUE = re.compile(
     r"(?<![A-Za-z0-9@._+-])[@._+-]*+(?=[A-Za-z@._+-]*+[0-9])([A-Za-z0-9]++(?:[@._+-]++[A-Za-z0-9]++)*+)"
 )
-_PLAIN = re.compile(r"(?<=[^\W\d_] )[^\W\d_]")
+# A word before one that is no identifier, such as an address that begins with letters.
+_WORD_BEFORE_PLAIN = re.compile(r"([^\W\d_]++) (?=[^\W\d_])(?![A-Za-z._+-]*+[0-9@])")
 _RUN = re.compile(r"[A-Za-z0-9]{24,}+")
 _HEX = re.compile(r"[0-9A-Fa-f]{32,}+")
 _LABEL_REACH = 72
@@ -128,15 +130,11 @@ def _patterns(text: str, at: int) -> list[str]:
 
 
 def _text_links(text: str) -> Iterator[dict]:
-    """Each pattern with the value behind it; plain words behind a pattern have no value."""
+    """Each pattern with the value behind it."""
     spans = base_spans(text)
     for a, b, seed in [*((a, b, True) for a, _, b in spans), *_other_values(text, spans)]:
         for pattern in _patterns(text, a):
             yield {"pattern": pattern, "value": text[a:b], "seed": seed}
-    for k in range(PLAIN_STEP // 2, len(text), PLAIN_STEP):
-        if m := _PLAIN.search(text, k, k + PLAIN_STEP):
-            for pattern in _patterns(text, m.start()):
-                yield {"pattern": pattern, "value": None, "seed": False}
 
 
 def _promising(texts: pa.Array) -> np.ndarray:
@@ -155,36 +153,57 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(near, _LINKS_ARROW)
 
 
+def _count_plain(patterns: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How often a plain word stands behind each of ``patterns`` in a task's texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_words = {pattern.rsplit(" ", 1)[-1] for pattern in patterns.value}
+        found: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column("text"):
+                whole = text.as_py() or ""
+                for m in _WORD_BEFORE_PLAIN.finditer(whole):
+                    if m[1].lower() in last_words:
+                        found.update(patterns.value.intersection(_patterns(whole, m.end())))
+        yield pa.record_batch([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["pattern", "plain"])
+
+    return count
+
+
 _LINKS_ARROW = pa.schema([("pattern", pa.string()), ("value", pa.string()), ("seed", pa.bool_())])
 _SPANS_ARROW = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
 
 
-def trusted_patterns(links: DataFrame) -> DataFrame:
-    """Labels that mark personal data, from ``pattern``, ``value`` and whether the value is a ``seed``.
+def trusted_patterns(links: DataFrame, plain: DataFrame | None = None) -> DataFrame:
+    """Labels that mark personal data, from distinct ``pattern`` and ``value`` and whether the value is a ``seed``.
 
     A pattern's score is the mean trust in its different values, with one
-    doubtful value added; a value's trust is 1 for seeds and otherwise the
-    chance that not all of its trusted patterns are wrong.  Values whose trust
-    reaches ``TRUSTED`` support further patterns in the next round.  Each row
-    without a value counts as one more value, with no trust.
+    doubtful value added, and each of its ``plain`` words counts as one more
+    without any trust.  A value's trust is 1 for seeds and otherwise the chance
+    that not all of its trusted patterns are wrong.  Values whose trust reaches
+    ``TRUSTED`` support further patterns in the next round.  Trust only grows
+    from round to round; the last round is the first that changes nothing.
     """
-    graph = links.groupBy("pattern", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("plain"))
-    graph = materialize(graph, "pattern-graph")
-    plain = graph.where("value IS NULL").select("pattern", "plain")
-    links = graph.where("value IS NOT NULL").drop("plain")
     trust = links.withColumn("trust", F.col("seed").cast("double"))
-    for k in range(ROUNDS):
+    doubtful = F.col("values") + 1
+    before = None
+    while True:
         support = F.sum((F.col("trust") >= TRUSTED).cast("int"))
         scores = trust.groupBy("pattern").agg(F.sum("trust").alias("trust"), F.count("*").alias("values"), support.alias("support"))
-        share = F.col("trust") / (F.col("values") + F.coalesce("plain", F.lit(0)) + 1)
-        scores = scores.where(F.col("support") >= LEAST_VALUES).join(plain, "pattern", "left").select("pattern", share.alias("score"))
-        scores = scores.where(F.col("score") >= TRUSTED)
-        if k < ROUNDS - 1:
-            doubt = F.sum(F.log1p(-F.least("score", F.lit(0.999))))
-            values = links.join(scores, "pattern").groupBy("value").agg((1 - F.exp(doubt)).alias("found"))
-            found = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("found", F.lit(0.0)))
-            trust = links.join(values, "value", "left").withColumn("trust", found)
-    return scores.select("pattern")
+        scores = scores.where(F.col("support") >= LEAST_VALUES)
+        if plain is not None:
+            scores = scores.join(plain, "pattern", "left")
+            doubtful = F.col("values") + 1 + F.coalesce("plain", F.lit(0))
+        scores = scores.select("pattern", (F.col("trust") / doubtful).alias("score")).where(F.col("score") >= TRUSTED)
+        scores = materialize(scores, "label-scores")
+        state = scores.agg(F.count("*"), F.round(F.sum("score"), 3)).first()
+        if state == before or state[0] == 0:
+            return scores.select("pattern")
+        before = state
+        doubt = F.sum(F.log1p(-F.least("score", F.lit(0.999))))
+        values = links.join(scores, "pattern").groupBy("value").agg((1 - F.exp(doubt)).alias("found"))
+        found = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("found", F.lit(0.0)))
+        trust = links.join(values, "value", "left").withColumn("trust", found)
 
 
 def _all_spans(texts: pa.Array, earlier: pa.Array, trusted: frozenset[str]) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
@@ -228,24 +247,36 @@ def _masker(trusted: Broadcast) -> Callable[..., Column]:
     return mask
 
 
+def _sent(patterns: DataFrame, slice_patterns: int) -> Iterator[Broadcast]:
+    """The patterns, broadcast in slices of about ``slice_patterns`` at most; none if there are none."""
+    count = patterns.count()
+    slices = 1 if count <= slice_patterns else -(-2 * count // slice_patterns)
+    for k in range(slices if count else 0):
+        part = patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(slices)) == k)
+        yield patterns.sparkSession.sparkContext.broadcast(frozenset(r.pattern for r in part.toLocalIterator()))
+
+
 def _search(documents: DataFrame, last_pass: Callable[[Broadcast], Callable[..., Column]], slice_patterns: int) -> DataFrame:
     """``row`` (a document) and ``found``, what ``last_pass`` makes of its text.
 
     Documents stay where they are; the trusted labels are sent to them, at most
     about ``slice_patterns`` at a time.
     """
-    spark = documents.sparkSession
-    links = documents.select("text").mapInArrow(_links, "pattern string, value string, seed boolean")
-    patterns = materialize(trusted_patterns(links), "trusted-labels")
-    count = patterns.count()
-    passes = 1 if count <= slice_patterns else -(-2 * count // slice_patterns)
+    texts = documents.select("text")
+    links = texts.mapInArrow(_links, "pattern string, value string, seed boolean")
+    graph = materialize(links.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-graph")
+    patterns = trusted_patterns(graph)
+    bare = patterns.where(~F.col("pattern").endswith(":"))
+    counts = [texts.mapInArrow(_count_plain(some), "pattern string, plain long") for some in _sent(bare, slice_patterns)]
+    if counts:
+        plain = reduce(DataFrame.union, counts).groupBy("pattern").agg(F.sum("plain").alias("plain"))
+        patterns = trusted_patterns(graph, materialize(plain, "plain-words"))
+    slices = list(_sent(patterns, slice_patterns)) or [documents.sparkSession.sparkContext.broadcast(frozenset())]
     rows = documents.select(F.struct("*").alias("row"), F.lit(None).cast(_SPANS).alias("found"))
-    for k in range(passes):
-        part = patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(passes)) == k)
-        trusted = spark.sparkContext.broadcast(frozenset(r.pattern for r in part.toLocalIterator()))
-        search = last_pass if k == passes - 1 else _finder
+    for k, trusted in enumerate(slices, 1):
+        search = last_pass if k == len(slices) else _finder
         rows = rows.withColumn("found", search(trusted)(F.col("row")["text"], F.col("found")))
-        if k < passes - 1:
+        if k < len(slices):
             rows = materialize(rows, "personal-data")
     return rows
 

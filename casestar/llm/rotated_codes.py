@@ -52,7 +52,7 @@ def encode(vectors: np.ndarray, centre: np.ndarray, turn: np.ndarray) -> tuple[n
 def distance_bounds(
     queries: np.ndarray, codes: np.ndarray, length: np.ndarray, match: np.ndarray, centre: np.ndarray, turn: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Lower and upper bounds of the squared distances of all queries to all codes."""
+    """Lower and upper bounds of the squared distances of all queries to all codes; infinite where numbers grow too large."""
     dimension = len(centre)
     moved = ((queries - centre) @ turn).astype(np.float32)
     from_centre = np.linalg.norm(moved, axis=1)[:, None]
@@ -61,7 +61,8 @@ def distance_bounds(
     error = ERROR_WIDTH * from_centre * length * np.sqrt(np.maximum(1 - match**2, 0) / match**2 / max(1, dimension - 1))
     middle = from_centre**2 + length**2 - 2 * product
     slack = 2 * error + 1e-5 * (from_centre**2 + length**2)
-    return middle - slack, middle + slack
+    known = np.isfinite(middle) & np.isfinite(slack)
+    return np.where(known, middle - slack, -np.inf), np.where(known, middle + slack, np.inf)
 
 
 def _coded(centres: dict[int, np.ndarray]):
@@ -135,10 +136,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10) -> Dat
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
         .agg(F.min(values).alias("vector"))
     )
+    # Long vectors weigh less, so that a few very long ones don't move the centre away from all others.
+    weight = 1 / F.greatest(F.array_max(F.transform("vector", F.abs)), F.lit(1e-300))
     sizes = usable.groupBy(F.size("vector").alias("dimension")).agg(
         F.count("*").alias("rows"),
         F.count(F.when(is_query, 1)).alias("queries"),
-        Summarizer.mean(array_to_vector(F.col("vector"))).alias("centre"),
+        Summarizer.mean(array_to_vector(F.col("vector")), weight).alias("centre"),
     )
     sizes = sizes.collect()
     centres = {r.dimension: r.centre.toArray() for r in sizes}

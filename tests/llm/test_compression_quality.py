@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from casestar.llm import compression_quality
@@ -64,3 +65,14 @@ def test_labels_are_cut_to_the_sample_before_they_are_ranked(spark, monkeypatch,
     fit_quality(frame, labels, 20)
     plan = capsys.readouterr().out
     assert plan.count("TakeOrderedAndProject(limit=20") == 2 and plan.index("Window") < plan.index("TakeOrderedAndProject")
+
+
+def test_dictionary_pieces_come_from_whole_texts():
+    """Numbered pieces made up for the test."""
+    size = compression_quality.PIECE_BYTES
+    text = "".join(f"{k:0{size}d}" for k in range(4000))
+    batch = pa.record_batch([pa.array([1, 0], pa.int32()), pa.array([text, text])], names=["quality", "text"])
+    found = next(compression_quality._sample_pieces({1: 0.25, 0: 1.0})(iter([batch]))).to_pylist()
+    places = [int(r["piece"]) for r in found if r["quality"] == 1]
+    assert 850 < len(places) < 1150 and places[0] < 40 and places[-1] > 3960
+    assert [int(r["piece"]) for r in found if r["quality"] == 0] == list(range(4000))

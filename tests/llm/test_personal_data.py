@@ -116,3 +116,23 @@ def test_a_key_is_found_whole_though_a_part_looks_like_a_card(spark):
     """A key made up for the test, with a valid card number inside."""
     frame = spark.createDataFrame([(1, "see ab4111111111111111cdef0123456789abcdef now")], "doc_id LONG, text STRING")
     assert [r.text for r in mask_personal_data(frame).collect()] == ["see <id> now"]
+
+
+def test_every_plain_word_counts_against_a_label(spark):
+    """Prose made up for the test; addresses stand behind a common word a few times."""
+    rows = [(k, f"the 10.0.0.{k} {'so it was ' * 150}") for k in range(12)]
+    rows += [(20 + k, "the boat and the sea, then the end") for k in range(80)]
+    rows += [(200, "so the 2024-25 season")]
+    texts = {r.doc_id: r.text for r in mask_personal_data(spark.createDataFrame(rows, "doc_id LONG, text STRING")).collect()}
+    assert texts[200] == rows[-1][1] and texts[3].startswith("the <ip> ")
+
+
+def test_labels_are_found_over_many_generations(spark):
+    """Accounts made up for the test: each label shares its values with the one before only."""
+    labels = ["account no", "customer", "member", "holder", "payee"]
+    rows = [(k, f"account no: user{k}@mail.example") for k in range(1600)]
+    for one, other, count in zip(labels, labels[1:], (400, 100, 25, 6)):
+        rows += [(2000 + count + j, f"{one}: Q{count}-77-{j}, then {other}: Q{count}-77-{j}") for j in range(count)]
+    frame = spark.createDataFrame([*rows, (9000, "payee: ZZ-81-5"), (9001, "order: ZZ-81-6")], "doc_id LONG, text STRING")
+    texts = {r.doc_id: r.text for r in mask_personal_data(frame).collect()}
+    assert texts[9000] == "payee: <id>" and texts[9001] == "order: ZZ-81-6"

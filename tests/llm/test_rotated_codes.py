@@ -43,6 +43,16 @@ def test_neighbours_match_brute_force(spark, monkeypatch):
         assert len(got & want) >= 0.99 * len(want) and len(got) == len(want)
 
 
+def test_very_long_vectors_hide_no_neighbours(spark):
+    rng = np.random.default_rng(6)
+    rows = [(k, rng.normal(size=16).astype(np.float32).tolist()) for k in range(300)]
+    rows += [(1000, [1e30, *[0.0] * 15]), (1005, [*[0.0] * 15, -3e38])]
+    got = nearest_neighbours(spark.createDataFrame([(*r, 0) for r in rows], SCHEMA), F.col("vec_id") % 5 == 0, 10).collect()
+    want = {r for r in brute_force(rows, 10) if r[0] < 1000}
+    assert {(r.query_id, r.rank, r.vec_id) for r in got if r.query_id < 1000} == want
+    assert len(got) == len(want) + 20
+
+
 def test_empty_table(spark):
     assert nearest_neighbours(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []
 
