@@ -222,7 +222,9 @@ def daily_totals_with_lateness_result(spark: SparkSession, out_root: str) -> Dat
 
 
 # Corrections
-def run_revision_stream(revisions: DataFrame, lake: DataFrame, out_root: str, checkpoint: str) -> None:
+def run_revision_stream(
+    revisions: DataFrame, lake: DataFrame, out_root: str, checkpoint: str, buckets: int = REPORT_BUCKETS
+) -> None:
     """Merge each batch of corrections into ``out_root/reports``; rejected ones go to ``out_root/rejected``.
 
     The first batch writes the reports of ``lake`` there.  Beside each measure
@@ -233,7 +235,7 @@ def run_revision_stream(revisions: DataFrame, lake: DataFrame, out_root: str, ch
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        target = _corrected_reports(batch.sparkSession, out_root)
+        target = _corrected_reports(batch.sparkSession, out_root, buckets)
         if batch_id == 0:
             unrevised = [F.lit(None).cast(VERSION).alias(f"w__{m}") for m in MEASURES]
             target.create(dedupe_reports(lake.select("report_id", *MEASURES)).select("*", *unrevised))
@@ -251,8 +253,8 @@ def run_revision_stream(revisions: DataFrame, lake: DataFrame, out_root: str, ch
     run_until_done(revisions, process, checkpoint, reused=True)
 
 
-def _corrected_reports(spark: SparkSession, out_root: str) -> BucketedTable:
-    return BucketedTable(spark, f"{out_root}/reports", ["report_id"], REPORT_BUCKETS)
+def _corrected_reports(spark: SparkSession, out_root: str, buckets: int = REPORT_BUCKETS) -> BucketedTable:
+    return BucketedTable(spark, f"{out_root}/reports", ["report_id"], buckets)
 
 
 def _take_later_versions(reports: DataFrame, winners: DataFrame) -> DataFrame:
