@@ -54,8 +54,10 @@ _LABEL = re.compile(r"(?:([^\W\d_]{1,30})[ _-])?(?<![^\W\d_])([^\W\d_]{1,30})(?:
 _VALUE = re.compile(
     r"(?<![A-Za-z0-9@._+-])[@._+-]*+(?=[A-Za-z@._+-]*+[0-9])([A-Za-z0-9]++(?:[@._+-]++[A-Za-z0-9]++)*+)"
 )
-# A word before one that is no identifier, such as an address that begins with letters.
-_WORD_BEFORE_PLAIN = re.compile(r"([^\W\d_]++) (?=[^\W\d_])(?![A-Za-z._+-]*+[0-9@])")
+# A word, and two words, before one that is no identifier, such as an address that begins with letters.
+_PLAIN_NEXT = r"(?=[^\W\d_])(?![A-Za-z._+-]*+[0-9@])"
+_WORD_BEFORE = re.compile(rf"(?<![^\W\d_])([^\W\d_]++) {_PLAIN_NEXT}")
+_WORDS_BEFORE = re.compile(rf"(?<![^\W\d_])([^\W\d_]++)[ _-](?=([^\W\d_]++) {_PLAIN_NEXT})")
 _RUN = re.compile(r"[A-Za-z0-9]{24,}+")
 _HEX = re.compile(r"[0-9A-Fa-f]{32,}+")
 _LABEL_REACH = 72
@@ -156,18 +158,24 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_plain(patterns: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """How often a plain word stands behind each of ``patterns`` in a task's texts."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_words = {pattern.rsplit(" ", 1)[-1] for pattern in patterns.value}
+    def count_behind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = patterns.value
+        in_pairs = any(" " in pattern for pattern in wanted)
         found: Counter[str] = Counter()
         for batch in batches:
+            words: Counter[str | tuple[str, str]] = Counter()
             for text in batch.column("text"):
                 whole = text.as_py() or ""
-                for m in _WORD_BEFORE_PLAIN.finditer(whole):
-                    if m[1].lower() in last_words:
-                        found.update(patterns.value.intersection(_patterns(whole, m.end())))
+                words.update(_WORD_BEFORE.findall(whole))
+                if in_pairs:
+                    words.update(_WORDS_BEFORE.findall(whole))
+            for word, count in words.items():
+                pattern = (word if isinstance(word, str) else " ".join(word)).lower()
+                if pattern in wanted:
+                    found[pattern] += count
         yield pa.record_batch([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["pattern", "plain"])
 
-    return count
+    return count_behind
 
 
 _LINKS_ARROW = pa.schema([("pattern", pa.string()), ("value", pa.string()), ("seed", pa.bool_())])
