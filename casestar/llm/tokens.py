@@ -2,14 +2,15 @@
 
 The tokenizers this serves drop white space and split at it before they merge,
 so a text's ids are those of its words in a row.  Words are told apart by
-64-bit hashes, the tokenizers library encodes the ones not met before, and the
-ids are laid out with NumPy.  ``TextEncoder`` checks on loading that
+64-bit hashes under a random key of the worker, the tokenizers library encodes
+the ones not met before, and the ids are laid out with NumPy.  ``TextEncoder`` checks on loading that
 the tokenizer is of this kind and otherwise encodes every text as it is.
 """
 
 from __future__ import annotations
 
 import os
+import secrets
 from functools import lru_cache
 from itertools import chain
 
@@ -41,6 +42,7 @@ class TextEncoder:
         self.by_word = all(self._ids(t) == [i for w in t.split() for i in self._ids(w)] for t in _SAMPLES)
         self.folds = self.by_word and self._ids("ABC De") == self._ids("abc de")
         self.stops_apart = self.by_word and self._ids("Abc.,") == self._ids("Abc") + self._ids(".,")
+        self.key = secrets.randbits(64)
         self._forget()
 
     def _ids(self, text: str) -> list[int]:
@@ -89,7 +91,7 @@ class TextEncoder:
             return self._encode(texts.to_pylist())
         # Folding case only makes words meet; it must not make up a special token.
         folded = self.folds and not pc.any(pc.match_substring(texts, "<|")).as_py()
-        words = words_of(texts, _FOLDED if folded else SPACED)
+        words = words_of(texts, _FOLDED if folded else SPACED, self.key)
         distinct, sample, place = np.unique(words.hashes, return_index=True, return_inverse=True)
         rows = self._rows(distinct)
         if len(self.hashes) + np.count_nonzero(rows < 0) > MOST_WORDS:

@@ -4,13 +4,16 @@ Texts are scanned as one byte buffer with NumPy, so a batch costs a few array
 passes and no Python object per word.  A word is a maximal run of bytes of a
 ``WordRule``; bytes above 0x7F always belong to words, so UTF-8 characters
 are never cut.
+
+Hashes with the same key are equal in all workers.  Where they only serve one
+worker, a random key keeps anyone from writing words that share a hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +23,11 @@ from pyspark.sql import SparkSession
 # Bytes of text handled at a time; bounds the working arrays to some ten times this.
 SLICE_BYTES = 4 << 20
 BATCH_ROWS = 1000
-_FACTOR = np.uint64(0x9E3779B97F4A7C1B)
 _GRAM_FACTOR = np.uint64(0xD6E8FEB86659FD93)
-_BYTE_CODES = np.random.default_rng(20240501).integers(1, 2**64, 256, dtype=np.uint64)
+# Words of more bytes are hashed one by one.
+_LONG_WORD = 64
+# Keeps the first n of eight bytes.
+_FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -38,13 +43,14 @@ class WordRule:
     lower: bool = False
 
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each byte, whether it belongs to words, and the byte it counts as."""
         inside = np.ones(256, dtype=bool)
         inside[list(self.separators)] = False
-        codes = _BYTE_CODES.copy()
+        folded = np.arange(256, dtype=np.uint8)
         if self.lower:
-            codes[65:91] = codes[97:123]
+            folded[65:91] = folded[97:123]
             inside[65:91] = inside[97:123]
-        return inside, codes
+        return inside, folded
 
 
 # Runs without ASCII white space, unchanged.
@@ -103,37 +109,27 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
         at = to
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first 2**bits powers of the hash factor and of its inverse modulo 2**64."""
-    factors = np.full((2, 1 << bits), _FACTOR, np.uint64)
-    factors[1] = pow(int(_FACTOR), -1, 2**64)
-    factors[:, 0] = 1
-    up, down = np.multiply.accumulate(factors, axis=1)
-    return up, down
-
-
-def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """A hash of data[start:end] for each run, whatever its position."""
-    hashes = np.zeros(len(starts), np.uint64)
-    at = 0
-    while at < len(starts):
-        to = max(at + 1, int(np.searchsorted(ends, starts[at] + (1 << 18), side="right")))
-        begin, end = int(starts[at]), int(ends[to - 1])
-        span = end - begin
-        powers, inverse = _powers(max(19, span.bit_length()))
-        sums = np.zeros(span + 1, np.uint64)
-        # Powers fall along the buffer; scaling by the power at the run's end makes the sum relative to it.
-        np.cumsum(codes[data[begin:end]] * powers[span:0:-1], out=sums[1:])
-        total = sums[ends[at:to] - begin] - sums[starts[at:to] - begin]
-        hashes[at:to] = total * inverse[span - (ends[at:to] - begin)]
-        at = to
-    return mix(hashes + (ends - starts).astype(np.uint64))
-
-
-def words_of(texts: pa.Array, rule: WordRule) -> Words:
+def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, key: int) -> np.ndarray:
+    """A hash of data[start:end] for each run, whatever its position; takes eight bytes of all runs at a time."""
+    chunks = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    left = ends - starts
+    hashes = mix(left.astype(np.uint64) ^ np.uint64(key))
+    long = np.flatnonzero(left > _LONG_WORD)
+    rows = np.flatnonzero(left <= _LONG_WORD) if len(long) else np.arange(len(left))
+    at, left = starts[rows], left[rows]
+    while len(rows):
+        hashes[rows] = mix(hashes[rows] ^ (chunks[at] & _FIRST_BYTES[np.minimum(left, 8)]))
+        more = np.flatnonzero(left > 8)
+        rows, at, left = rows[more], at[more] + 8, left[more] - 8
+    for i in long:
+        digest = blake2b(data[starts[i] : ends[i]], digest_size=8, key=key.to_bytes(8, "little"))
+        hashes[i] = int.from_bytes(digest.digest(), "little")
+    return hashes
+
+
+def words_of(texts: pa.Array, rule: WordRule, key: int = 0) -> Words:
     """All words of a text column with their hashes and byte positions."""
-    inside, codes = rule.tables()
+    inside, folded = rule.tables()
     data, offsets = text_bytes(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
@@ -146,7 +142,7 @@ def words_of(texts: pa.Array, rule: WordRule) -> Words:
     begins[edges] = word[edges]
     ends[edges - 1] = word[edges - 1]
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    hashes = _hash_runs(data, starts, stops, codes)
+    hashes = _hash_runs(folded[data] if rule.lower else data, starts, stops, key)
     return Words(np.searchsorted(starts, offsets), hashes, starts, stops, data, offsets)
 
 

@@ -30,6 +30,15 @@ def test_ids_are_those_of_whole_texts(path):
             assert ids[first[k] : first[k + 1]].tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_built_to_share_a_hash_keep_their_ids():
+    # Two words in a Thue-Morse pattern, made up for the test: sums of powers modulo 2**64 don't tell them apart.
+    word = "".join("ab"[k.bit_count() % 2] for k in range(1024))
+    texts = [word, word.translate(str.maketrans("ab", "ba")), word[:40], word[8:48]]
+    ids, first = TextEncoder(FILES[0]).encode(pa.array(texts))
+    for k, text in enumerate(texts):
+        assert ids[first[k] : first[k + 1]].tolist() == Tokenizer.from_file(FILES[0]).encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_planes_round_trip(bits):
     rng = np.random.default_rng(0)
