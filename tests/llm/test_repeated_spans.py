@@ -27,7 +27,7 @@ def brute_force(rows):
 
 def run(spark, rows, parts=3):
     frame = spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA).repartition(parts)
-    return sorted(map(tuple, remove_repeated_spans(frame).collect()), key=repr)
+    return sorted(map(tuple, remove_repeated_spans(frame).drop("factors").collect()), key=repr)
 
 
 def made_up_corpus(seed):
@@ -54,3 +54,22 @@ def test_matches_brute_force(spark):
 
 def test_empty_table(spark):
     assert run(spark, []) == []
+
+
+def test_factors_are_copies_and_cover_what_is_removed(spark):
+    rows = [(i, t) for i, t in dict(made_up_corpus(4)).items() if i is not None]
+    texts = {i: (t or "").split() for i, t in rows}
+    for found in remove_repeated_spans(spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA)).collect():
+        covered = set()
+        for start, words, source, source_start in found.factors:
+            assert source < found.doc_id and words >= WINDOW
+            assert texts[found.doc_id][start : start + words] == texts[source][source_start : source_start + words]
+            covered.update(range(start, start + words))
+        assert len(covered) == found.n_removed
+
+
+def test_a_copied_text_is_one_factor(spark):
+    text = " ".join(f"w{k}" for k in range(500))
+    frame = spark.createDataFrame([(1, text, "x"), (2, "before " + text, "x"), (3, text + " behind", "x")], SCHEMA).repartition(3)
+    found = {r.doc_id: [tuple(f) for f in r.factors] for r in remove_repeated_spans(frame).collect()}
+    assert found == {1: [], 2: [(1, 500, 1, 0)], 3: [(0, 500, 1, 0)]}
