@@ -6,9 +6,10 @@ run ending there that some item contains; runs of ``SPAN`` words or more are
 overlaps, and so is an item of fewer words when it occurs whole.  Words that no
 item has end every run, so only stretches of known words are streamed.
 
-Items are read in slices of at most ``SLICE_WORDS`` words, one automaton each,
+Items are read in slices of about ``SLICE_WORDS`` words, one automaton each,
 which is sent to the executors; a larger benchmark takes more passes over the
-documents, never a larger automaton.
+documents, never a larger automaton.  Long items are cut into parts that share
+``SPAN - 1`` words, so each run of ``SPAN`` words lies whole in one part.
 
 Words are lower-cased runs of letters and digits.  Null texts have none, and an
 item without words overlaps with nothing.
@@ -28,6 +29,7 @@ from casestar.session import materialize
 
 SPAN = 10
 SLICE_WORDS = 50_000
+PART_WORDS = 5_000
 # A document that overlaps in more than this share of its words is dropped whole when cleaning.
 MOST_COVERED = 0.5
 Finish = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -173,11 +175,22 @@ def _match(automaton, finish: Finish):
     return lambda batches: finish(match(batches))
 
 
-def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = words_of(batch.column("text"), NORMALISED)
-        rows = [words.hashes[a:b].view(np.int64) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-        yield pa.record_batch([batch.column("item"), pa.array(rows, pa.list_(pa.int64()))], names=["item", "words"])
+def _item_words(span: int):
+    """The word hashes of items, long ones in parts."""
+    step = max(PART_WORDS - span, 0) + 1
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch):
+                words = words_of(piece.column("text"), NORMALISED)
+                names, parts = [], []
+                for name, a, b in zip(piece.column("item").to_pylist(), words.first[:-1], words.first[1:], strict=True):
+                    for at in range(a, max(a + 1, b - span + 1), step) if b > a else ():
+                        names.append(name)
+                        parts.append(words.hashes[at : min(b, at + step + span - 1)].view(np.int64))
+                yield pa.record_batch([pa.array(names, pa.string()), pa.array(parts, pa.list_(pa.int64()))], names=["item", "words"])
+
+    return cut
 
 
 def find_overlaps(
@@ -185,7 +198,7 @@ def find_overlaps(
 ) -> DataFrame:
     """Add to each document the benchmark passages in it.
 
-    ``documents`` keeps its columns and gains ``n_words``, ``hits`` (word
+    ``documents`` keeps its columns and gains (or has replaced) ``n_words``, ``hits`` (word
     ranges, end exclusive, that may touch or overlap between passes) and
     ``items`` (ids of the items that occur, as text).  ``benchmark`` has
     ``item_id`` and ``text``.  ``finish`` is applied to the resulting batches in the
@@ -194,8 +207,7 @@ def find_overlaps(
     spark = documents.sparkSession
     items = materialize(
         benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
-        .mapInArrow(_item_words, "item string, words array<long>")
-        .where("size(words) > 0"),
+        .mapInArrow(_item_words(span), "item string, words array<long>"),
         "benchmark-items",
     )
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
@@ -251,6 +263,11 @@ def _without_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def remove_overlaps(documents: DataFrame, benchmark: DataFrame, most_covered: float = MOST_COVERED) -> DataFrame:
-    """Cut benchmark passages out of the texts; drop documents that mostly consist of them."""
-    found = find_overlaps(documents, benchmark, finish=_without_hits)
-    return found.where((F.size("hits") == 0) | (hit_words() <= F.col("n_words") * most_covered)).select(*documents.columns)
+    """Cut benchmark passages out of the texts; drop documents that mostly consist of them.
+
+    All other columns stay as they are, whatever their names.
+    """
+    others = [F.col(f"`{name}`") for name in documents.columns if name != "text"]
+    found = find_overlaps(documents.select("text", F.struct(*others).alias("others")), benchmark, finish=_without_hits)
+    kept = found.where((F.size("hits") == 0) | (hit_words() <= F.col("n_words") * most_covered))
+    return kept.select(*[F.col("text") if name == "text" else F.col("others")[name].alias(name) for name in documents.columns])

@@ -254,7 +254,7 @@ def similar_documents(
 
 def drop_similar(documents: DataFrame) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones; rows that share an id stay together."""
-    gone = similar_documents(documents).where("doc_id <> class_id").select(F.col("doc_id").alias("gone"))
+    gone = similar_documents(documents).where("doc_id <> class_id").select("doc_id")
     # Written first, so that the planner knows how small the list is beside the texts.
     gone = materialize(gone, "similar-documents")
-    return documents.join(gone, F.col("doc_id").cast("long") == F.col("gone"), "left_anti")
+    return documents.join(gone, documents["doc_id"].cast("long") == gone["doc_id"], "left_anti")

@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from casestar.llm import benchmark_overlap
 from casestar.llm.benchmark_overlap import find_overlaps, hit_words, remove_overlaps
 
 
@@ -41,8 +42,9 @@ def made_up():
     return docs, items
 
 
-@pytest.mark.parametrize("slice_words", [10_000, 90])
-def test_matches_brute_force(spark, made_up, slice_words):
+@pytest.mark.parametrize(("slice_words", "part_words"), [(10_000, 5_000), (90, 14), (10_000, 3)])
+def test_matches_brute_force(spark, made_up, monkeypatch, slice_words, part_words):
+    monkeypatch.setattr(benchmark_overlap, "PART_WORDS", part_words)
     docs, items = made_up
     frame = spark.createDataFrame(docs, "doc_id LONG, text STRING")
     found = find_overlaps(frame, spark.createDataFrame(items, "item_id LONG, text STRING"), slice_words=slice_words)
@@ -63,3 +65,14 @@ def test_passages_are_cut_and_covered_documents_go(spark):
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id LONG, text STRING, hits STRING").drop("hits")
     kept = dict(map(tuple, remove_overlaps(frame, spark.createDataFrame([(0, item)], "item_id LONG, text STRING")).collect()))
     assert kept == {1: f"{around} é. , end.", 3: around, 4: None}
+
+
+def test_cutting_keeps_columns_of_any_name(spark):
+    item = " ".join(f"w{k}" for k in range(12))
+    frame = spark.createDataFrame(
+        [(7, "mine", 1, item + " end", 2.5, "x"), (8, None, 2, "clean", None, "y")],
+        "n_words LONG, items STRING, doc_id LONG, text STRING, hits DOUBLE, `a.b` STRING",
+    )
+    kept = remove_overlaps(frame, spark.createDataFrame([(0, item)], "item_id LONG, text STRING"), most_covered=1)
+    assert kept.columns == frame.columns
+    assert sorted(map(tuple, kept.collect())) == [(7, "mine", 1, " end", 2.5, "x"), (8, None, 2, "clean", None, "y")]

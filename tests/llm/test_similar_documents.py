@@ -68,3 +68,9 @@ def test_components_of_a_long_path_and_a_star(spark):
     edges = [(k + 1, k) for k in range(40)] + [(100, 100 + k) for k in range(1, 30)] + [(7, 7), (None, 3)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "src LONG, dst LONG")).collect()))
     assert found == {k: 0 for k in range(41)} | {k: 100 for k in range(100, 130)}
+
+
+def test_dropping_keeps_columns_of_any_name(spark):
+    text = "one two three four five six"
+    frame = spark.createDataFrame([(1, text, "a"), (2, text, "b"), (3, "other", None)], "doc_id LONG, text STRING, gone STRING")
+    assert sorted(map(tuple, module.drop_similar(frame).collect())) == [(1, text, "a"), (3, "other", None)]
