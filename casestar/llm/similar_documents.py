@@ -34,8 +34,9 @@ from casestar.session import materialize
 GRAM = 5
 SIMILARITY = 0.8
 RECALL = 0.999
-# Documents in a block of a pairwise comparison; bounds one task's memory, not what is compared.
+# Documents and n-grams in a block of a pairwise comparison, on average; they bound one task's memory, not what is compared.
 BLOCK = 512
+BLOCK_GRAMS = 4_000_000
 _COLUMNS = 4096
 
 
@@ -92,11 +93,12 @@ def _signatures(bands: int, rows: int, size: int):
                         piece.column("doc_id").take(pa.array(full)),
                         pa.array(marks[0]),
                         pa.array(marks[1]),
+                        pa.array(np.diff(first)[full].astype(np.int64)),
                         pa.ListArray.from_arrays(
                             pa.array(np.arange(0, band.size + 1, bands, dtype=np.int32)), pa.array(band.reshape(-1).view(np.int64))
                         ),
                     ],
-                    names=["doc_id", "mark", "mark2", "bands"],
+                    names=["doc_id", "mark", "mark2", "size", "bands"],
                 )
 
     return sign
@@ -196,25 +198,24 @@ def similar_documents(
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     bands, rows = band_plan(similarity, recall)
     signed = materialize(
-        texts.mapInArrow(_signatures(bands, rows, size), "doc_id long, mark long, mark2 long, bands array<long>"),
+        texts.mapInArrow(_signatures(bands, rows, size), "doc_id long, mark long, mark2 long, size long, bands array<long>"),
         "signatures",
     )
     # Of rows that repeat an id with other texts, the one with the smallest n-gram mark stands for it.
-    one = signed.groupBy("doc_id").agg(F.min(F.struct("mark", "mark2")).alias("m")).select("doc_id", "m.*")
+    one = signed.groupBy("doc_id").agg(F.min(F.struct("mark", "mark2", "size")).alias("m")).select("doc_id", "m.*")
     classes = one.groupBy("mark", "mark2").agg(F.min("doc_id").alias("copy_id"), F.count("*").alias("copies"))
     members = materialize(one.join(classes, ["mark", "mark2"]), "copy-classes")
-    heads = members.where("doc_id = copy_id").select("doc_id", "mark", "mark2", "copies")
+    heads = members.where("doc_id = copy_id").select("doc_id", "mark", "mark2", "size", "copies")
 
-    met = signed.join(heads, ["doc_id", "mark", "mark2"]).select("doc_id", F.explode("bands").alias("band")).distinct()
+    met = signed.drop("size").join(heads, ["doc_id", "mark", "mark2"]).select("doc_id", F.explode("bands").alias("band")).distinct()
     hubs = met.groupBy("band").agg(F.min("doc_id").alias("dst"), F.max("doc_id").alias("last")).where("dst < last")
     candidates = connected_components(met.join(hubs, "band").select(F.col("doc_id").alias("src"), "dst"))
-    candidates = materialize(candidates, "candidate-groups")
+    candidates = materialize(candidates.join(heads, F.col("node") == F.col("doc_id")), "candidate-groups")
 
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    parts = F.greatest(F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("size") / BLOCK_GRAMS)).cast("int")
     placed = (
-        candidates.join(sizes, "component")
-        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-        .join(heads, F.col("node") == F.col("doc_id"))
+        candidates.join(candidates.groupBy("component").agg(parts.alias("parts")), "component")
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
         .select("doc_id", "mark", "copies", "component", "parts", "part")
     )
     sets = texts.join(placed, "doc_id").select("text", *placed.columns).mapInArrow(

@@ -50,8 +50,9 @@ def made_up_corpus():
 def test_matches_brute_force_in_one_block_and_in_many(spark, monkeypatch):
     rows = made_up_corpus()
     frame = spark.createDataFrame(rows, "doc_id LONG, text STRING")
-    for block in (512, 2):
+    for block, block_grams in ((512, 10**6), (2, 10**6), (512, 40)):
         monkeypatch.setattr(module, "BLOCK", block)
+        monkeypatch.setattr(module, "BLOCK_GRAMS", block_grams)
         assert sorted(map(tuple, similar_documents(frame).collect())) == brute_force(rows)
 
 
