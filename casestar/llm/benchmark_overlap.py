@@ -6,10 +6,12 @@ run ending there that some item contains; runs of ``SPAN`` words or more are
 overlaps, and so is an item of fewer words when it occurs whole.  Words that no
 item has end every run, so only stretches of known words are streamed.
 
-Items are read in slices of about ``SLICE_WORDS`` words, one automaton each,
-which is sent to the executors; a larger benchmark takes more passes over the
-documents, never a larger automaton.  Long items are cut into parts that share
-``SPAN - 1`` words, so each run of ``SPAN`` words lies whole in one part.
+Items are read in slices of about ``SLICE_WORDS`` words, one automaton each.  The
+automata of ``PASS_SLICES`` slices are sent to the executors packed, and each
+task unpacks one at a time for the texts it holds, so one pass over the documents
+serves a benchmark of about a million words and a larger one takes more passes,
+never more memory.  Long items are cut into parts that share ``SPAN - 1`` words,
+so each run of ``SPAN`` words lies whole in one part.
 
 Words are lower-cased runs of letters and digits.  Null texts have none, and an
 item without words overlaps with nothing.
@@ -17,19 +19,25 @@ item without words overlaps with nothing.
 
 from __future__ import annotations
 
+import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casestar.llm.words import NORMALISED, slices, words_of
+from casestar.llm.words import NORMALISED, Words, slices, words_of
 from casestar.session import materialize
 
 SPAN = 10
 SLICE_WORDS = 50_000
 PART_WORDS = 5_000
+PASS_SLICES = 40
+# Texts a task holds while several automata read them one after another.
+HELD_BYTES = 16 << 20
 # A document that overlaps in more than this share of its words is dropped whole when cleaning.
 MOST_COVERED = 0.5
 Finish = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -140,41 +148,81 @@ class ItemAutomaton:
                 yield end, covered, items
 
 
-def _match(automaton, finish: Finish):
+class _Found:
+    """A piece of a batch and the overlaps found in it so far."""
+
+    def __init__(self, piece: pa.RecordBatch) -> None:
+        self.piece = piece
+        self.words: Words = words_of(piece.column("text"), NORMALISED)
+        self.hits = piece.column("hits").to_pylist()
+        self.items = [set(x) for x in piece.column("items").to_pylist()]
+
+    def search(self, index: ItemAutomaton) -> None:
+        words, owner = self.words, self.words.owners()
+        known = index.knows(words.hashes)
+        begins, ends = known.copy(), known.copy()
+        other = owner[1:] != owner[:-1]
+        begins[1:] &= ~known[:-1] | other
+        ends[:-1] &= ~known[1:] | other
+        begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+        long = ends - begins >= index.least
+        for a, b in zip(begins[long], ends[long], strict=True):
+            doc = int(owner[a])
+            hits = self.hits[doc]
+            for end, covered, found in index.overlaps(words.hashes[a:b].tolist()):
+                stop = int(a - words.first[doc]) + end
+                last = hits[-1] if hits else None
+                if last and last["start"] <= stop - covered <= last["end"]:
+                    last["end"] = max(last["end"], stop)
+                else:
+                    hits.append({"start": stop - covered, "end": stop})
+                self.items[doc].update(index.names[k] for k in found)
+
+    def batch(self) -> pa.RecordBatch:
+        columns = {name: self.piece.column(name) for name in self.piece.schema.names}
+        columns["hits"] = pa.array(self.hits, self.piece.schema.field("hits").type)
+        columns["items"] = pa.array([sorted(x) for x in self.items], pa.list_(pa.string()))
+        columns["n_words"] = pa.array(np.diff(self.words.first).astype(np.int64))
+        return pa.record_batch(list(columns.values()), names=list(columns))
+
+
+def _held(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[_Found]]:
+    """Pieces of the batches, together until their texts have ``size`` bytes."""
+    held, total = [], 0
+    for batch in batches:
+        for piece in slices(batch):
+            held.append(_Found(piece))
+            total += len(held[-1].words.data)
+            if total >= size:
+                yield held
+                held, total = [], 0
+    if held:
+        yield held
+
+
+def _match(packed: Broadcast, finish: Finish):
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index: ItemAutomaton = automaton.value
-        for batch in batches:
-            for piece in slices(batch):
-                words = words_of(piece.column("text"), NORMALISED)
-                known = index.knows(words.hashes)
-                owner = words.owners()
-                begins, ends = known.copy(), known.copy()
-                other = owner[1:] != owner[:-1]
-                begins[1:] &= ~known[:-1] | other
-                ends[:-1] &= ~known[1:] | other
-                begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-                long = ends - begins >= index.least
-                hits = piece.column("hits").to_pylist()
-                items = piece.column("items").to_pylist()
-                for a, b in zip(begins[long], ends[long], strict=True):
-                    doc = int(owner[a])
-                    for end, covered, found in index.overlaps(words.hashes[a:b].tolist()):
-                        stop = int(a - words.first[doc]) + end
-                        last = hits[doc][-1] if hits[doc] else None
-                        if last and last["start"] <= stop - covered <= last["end"]:
-                            last["end"] = max(last["end"], stop)
-                        else:
-                            hits[doc].append({"start": stop - covered, "end": stop})
-                        items[doc].extend(index.names[k] for k in found)
-                columns = {name: piece.column(name) for name in piece.schema.names}
-                columns["hits"] = pa.array(hits, piece.schema.field("hits").type)
-                columns["items"] = pa.array([sorted(set(x)) for x in items], pa.list_(pa.string()))
-                columns["n_words"] = pa.array(np.diff(words.first).astype(np.int64))
-                yield pa.record_batch(list(columns.values()), names=list(columns))
+        only = pickle.loads(packed.value[0]) if len(packed.value) == 1 else None
+        for held in _held(batches, 0 if only else HELD_BYTES):
+            for automaton in packed.value:
+                index = only or pickle.loads(automaton)
+                for found in held:
+                    found.search(index)
+            while held:
+                yield held.pop(0).batch()
 
     return lambda batches: finish(match(batches))
 
 
+def _packed_automata(items: DataFrame, span: int, wanted: range, count: int) -> list[bytes]:
+    """The automata of some of ``count`` slices of the items."""
+    number = F.pmod(F.xxhash64("item", "words"), F.lit(count))
+    rows = defaultdict(list)
+    for r in items.withColumn("slice", number).where(F.col("slice").between(wanted[0], wanted[-1])).toLocalIterator():
+        rows[r.slice].append((r.item, [w % 2**64 for w in r.words]))
+    return [pickle.dumps(ItemAutomaton(sorted(rows.pop(k, [])), span)) for k in wanted]
+
+
 def _item_words(span: int):
     """The word hashes of items, long ones in parts."""
     step = max(PART_WORDS - span, 0) + 1
@@ -211,7 +259,7 @@ def find_overlaps(
         "benchmark-items",
     )
     total = items.agg(F.sum(F.size("words"))).first()[0] or 0
-    passes = 1 if total <= slice_words else -(-2 * total // slice_words)
+    count = 1 if total <= slice_words else -(-2 * total // slice_words)
     frame = documents.withColumns(
         {
             "n_words": F.lit(0).cast("long"),
@@ -220,12 +268,12 @@ def find_overlaps(
         }
     )
     schema = frame.schema
-    for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item", "words"), F.lit(passes)) == k)
-        rows = [(r.item, [w % 2**64 for w in r.words]) for r in part.toLocalIterator()]
-        automaton = spark.sparkContext.broadcast(ItemAutomaton(sorted(rows), span))
-        frame = frame.mapInArrow(_match(automaton, finish if k == passes - 1 else iter), schema)
-        if k < passes - 1:
+    for first in range(0, count, PASS_SLICES):
+        now = range(first, min(first + PASS_SLICES, count))
+        packed = spark.sparkContext.broadcast(_packed_automata(items, span, now, count))
+        last = now.stop == count
+        frame = frame.mapInArrow(_match(packed, finish if last else iter), schema)
+        if not last:
             frame = materialize(frame, "overlaps")
     return frame
 

@@ -42,8 +42,13 @@ def made_up():
     return docs, items
 
 
-@pytest.mark.parametrize(("slice_words", "part_words"), [(10_000, 5_000), (90, 14), (10_000, 3)])
-def test_matches_brute_force(spark, made_up, monkeypatch, slice_words, part_words):
+@pytest.mark.parametrize(
+    ("slice_words", "part_words", "pass_slices", "held_bytes"),
+    [(10_000, 5_000, 40, 1 << 20), (90, 14, 40, 1 << 20), (90, 14, 2, 100), (10_000, 3, 40, 1 << 20)],
+)
+def test_matches_brute_force(spark, made_up, monkeypatch, slice_words, part_words, pass_slices, held_bytes):
+    monkeypatch.setattr(benchmark_overlap, "PASS_SLICES", pass_slices)
+    monkeypatch.setattr(benchmark_overlap, "HELD_BYTES", held_bytes)
     monkeypatch.setattr(benchmark_overlap, "PART_WORDS", part_words)
     docs, items = made_up
     frame = spark.createDataFrame(docs, "doc_id LONG, text STRING")
@@ -76,3 +81,14 @@ def test_cutting_keeps_columns_of_any_name(spark):
     kept = remove_overlaps(frame, spark.createDataFrame([(0, item)], "item_id LONG, text STRING"), most_covered=1)
     assert kept.columns == frame.columns
     assert sorted(map(tuple, kept.collect())) == [(7, "mine", 1, " end", 2.5, "x"), (8, None, 2, "clean", None, "y")]
+
+
+def test_a_larger_benchmark_takes_no_more_passes(spark, monkeypatch):
+    """Items made up for the test, ten times as many words as one automaton reads."""
+    written = []
+    monkeypatch.setattr(benchmark_overlap, "materialize", lambda frame, name: written.append(name) or frame)
+    items = [(k, " ".join(f"w{k}x{j}" for j in range(20))) for k in range(100)]
+    frame = spark.createDataFrame([(k, f"so {text} end") for k, text in items], "doc_id LONG, text STRING")
+    found = find_overlaps(frame, spark.createDataFrame(items, "item_id LONG, text STRING"), slice_words=200)
+    assert {(r.doc_id, *r["items"], r.n) for r in found.withColumn("n", hit_words()).collect()} == {(k, str(k), 20) for k in range(100)}
+    assert written == ["benchmark-items"]
