@@ -7,10 +7,9 @@ fit.  Every permitted length that can hold the first piece is tried, and the one
 with the least cost for each token placed is opened.  At the end a bin shrinks
 to the shortest permitted length that holds its contents.
 
-Pieces are dealt at random into groups of about ``GROUP_PIECES``, each packed by
-one task, so the work spreads and only the last few bins of a group have gaps.
-Only their lengths are dealt; the ids join their bins afterwards, so no task
-holds more ids at a time than a bin has.
+Pieces are dealt at random into groups that hold the tokens of about
+``GROUP_BYTES`` of text, each packed by one task, so the work spreads and only the
+last few bins of a group have gaps.  The ids move once, with their pieces.
 Every document has at least its end mark, so null and empty texts are packed too.
 """
 
@@ -21,20 +20,17 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casestar.llm.tokens import text_encoder
 from casestar.llm.words import slices
-from casestar.session import materialize
 
 LENGTHS = (1024, 2048, 4096)
 # Fixed cost of a training sequence, in tokens.
 SEQUENCE_COST = 16
-GROUP_PIECES = 20_000
+GROUP_BYTES = 8 << 20
 
 
 def _cut_tokens(tokenizer: str, longest: int, end_id: int):
@@ -72,15 +68,6 @@ def _cut_tokens(tokenizer: str, longest: int, end_id: int):
     return cut
 
 
-def _joined_ids(ids: pa.Array, n_tokens: pa.Array) -> pa.Array:
-    """The ids of each bin from the bytes of its pieces."""
-    size = np.concatenate([[0], np.cumsum(n_tokens.flatten().to_numpy())])
-    data = b"".join(ids.flatten().to_pylist())
-    found = np.frombuffer(data, f"u{len(data) // max(1, size[-1]) or 2}").astype(np.int32)
-    first = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
-    return pa.ListArray.from_arrays(pa.array(size[first], pa.int32()), pa.array(found))
-
-
 def _fill(room: int, lengths: list[int], left: dict[int, int]) -> list[int]:
     """The longest pieces that fit one after the other into ``room``."""
     taken: list[int] = []
@@ -121,37 +108,56 @@ def pack_lengths(pieces: list[int], permitted: tuple[int, ...] = LENGTHS, cost:
 
 
 def _pack(permitted: tuple[int, ...]):
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "start", "n_tokens", "row"], ignore_index=True)
-        sizes = group["n_tokens"].to_numpy()
-        place = np.zeros((len(group), 3), np.int64)
-        for number, (size, members) in enumerate(pack_lengths(sizes.tolist(), permitted)):
-            place[members, 0] = number
-            place[members, 1] = size
-            place[members, 2] = np.cumsum(sizes[members]) - sizes[members]
-        return group[["row", "doc_id", "piece", "start", "n_tokens"]].assign(
-            bin_id=(group["part"].to_numpy().astype(np.int64) << 32) + place[:, 0], bin_length=place[:, 1], bin_start=place[:, 2]
+    """The bins of one group of pieces, with their ids and pieces in the order they are filled."""
+
+    def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        group = group.sort_by([(name, "ascending") for name in ("doc_id", "start", "n_tokens")])
+        bins = pack_lengths(group["n_tokens"].to_pylist(), permitted)
+        group = group.take(pa.array(np.concatenate([members for _, members in bins]))).combine_chunks()
+        first = np.concatenate([[0], np.cumsum([len(members) for _, members in bins])])
+        token = np.concatenate([[0], np.cumsum(group["n_tokens"].to_numpy())])
+        data = b"".join(group["ids"].to_pylist())
+        ids = np.frombuffer(data, f"u{len(data) // token[-1]}").astype(np.int32)
+        pieces = {"bin_start": pa.array((token[:-1] - np.repeat(token[first[:-1]], np.diff(first))).astype(np.int32))}
+        pieces |= {name: group[name].combine_chunks() for name in ("n_tokens", "doc_id", "piece", "start")}
+        return pa.table(
+            {
+                "bin_id": pa.array((key[0].as_py() << 32) + np.arange(len(bins))),
+                "bin_length": pa.array([length for length, _ in bins], pa.int32()),
+                "ids": pa.ListArray.from_arrays(pa.array(token[first], pa.int32()), pa.array(ids)),
+                "pieces": pa.ListArray.from_arrays(
+                    pa.array(first, pa.int32()), pa.StructArray.from_arrays(list(pieces.values()), list(pieces))
+                ),
+            }
         )
 
     return pack
 
 
-def _pieces(documents: DataFrame, tokenizer: str, end_id: int, permitted: tuple[int, ...]) -> DataFrame:
-    cut = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _cut_tokens(tokenizer, max(permitted), end_id), "doc_id long, piece int, start long, n_tokens long, ids binary"
-    )
-    return materialize(cut.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+def pack_sequences(documents: DataFrame, tokenizer: str, end_id: int, permitted: tuple[int, ...] = LENGTHS) -> DataFrame:
+    """The training sequences, one row each.
 
+    Takes ``doc_id`` and ``text``; returns ``bin_id``, ``bin_length`` (the
+    permitted length), ``ids`` (the token ids, at most ``bin_length`` and not
+    padded; ``end_id`` ends each document) and ``pieces``, the documents' pieces in
+    the order of their ids: ``bin_start``, ``n_tokens``, ``doc_id``, ``piece`` and
+    ``start``, the piece's place in its document.
 
-def _places(pieces: DataFrame, permitted: tuple[int, ...]) -> DataFrame:
-    groups = max(1, round(pieces.count() / GROUP_PIECES))
+    Pieces are dealt by their rows' order, so ``documents`` should be read from
+    files: after the loss of an executor they are read again in the same order.
+    """
+    size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
+    groups = max(1, round(size / GROUP_BYTES))
+    pieces = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        _cut_tokens(tokenizer, max(permitted), end_id), "doc_id long, piece int, start long, n_tokens long, ids binary"
+    )
     return (
-        pieces.drop("ids")
-        .withColumn("part", F.pmod(F.xxhash64("row"), F.lit(groups)).cast("int"))
+        pieces.withColumn("part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
         .groupBy("part")
-        .applyInPandas(
+        .applyInArrow(
             _pack(tuple(permitted)),
-            "row long, doc_id long, piece int, start long, n_tokens long, bin_id long, bin_length int, bin_start int",
+            "bin_id long, bin_length int, ids array<int>, "
+            "pieces array<struct<bin_start: int, n_tokens: long, doc_id: long, piece: int, start: long>>",
         )
     )
 
@@ -159,31 +165,9 @@ def _places(pieces: DataFrame, permitted: tuple[int, ...]) -> DataFrame:
 def pack_documents(documents: DataFrame, tokenizer: str, permitted: tuple[int, ...] = LENGTHS) -> DataFrame:
     """Where each piece of each document goes.
 
-    Takes ``doc_id`` and ``text``; returns ``doc_id``, ``piece`` (from 0),
-    ``start`` and ``n_tokens`` (the piece's tokens in the document, whose last is
-    an end mark), ``bin_id``, ``bin_length`` and ``bin_start``, the piece's place
-    in its bin.
+    Takes ``doc_id`` and ``text``; returns ``bin_id``, ``bin_length``, and for each
+    piece ``bin_start`` (its place in the bin), ``n_tokens`` (the last of a document
+    is an end mark), ``doc_id``, ``piece`` (from 0) and ``start`` (its place in the
+    document).
     """
-    return _places(_pieces(documents, tokenizer, 0, permitted), permitted).drop("row")
-
-
-def pack_sequences(documents: DataFrame, tokenizer: str, end_id: int, permitted: tuple[int, ...] = LENGTHS) -> DataFrame:
-    """The training sequences, one row each.
-
-    Takes ``doc_id`` and ``text``; returns ``bin_id``, ``bin_length`` (the
-    permitted length), ``ids`` (the token ids, at most ``bin_length`` and not
-    padded; ``end_id`` ends each document) and ``pieces``, the documents' pieces in
-    the order of their ids: ``bin_start``, ``n_tokens``, ``doc_id``, ``piece`` and
-    ``start``, the piece's place in its document.
-    """
-    pieces = _pieces(documents, tokenizer, end_id, permitted)
-    places = _places(pieces, permitted)
-    held = F.struct("bin_start", "n_tokens", "doc_id", "piece", "start", "ids")
-    bins = pieces.select("row", "ids").join(places, "row").groupBy("bin_id", "bin_length").agg(F.sort_array(F.collect_list(held)).alias("held"))
-    kept = ("bin_start", "n_tokens", "doc_id", "piece", "start")
-    return bins.select(
-        "bin_id",
-        "bin_length",
-        F.arrow_udf(_joined_ids, "array<int>")("held.ids", "held.n_tokens").alias("ids"),
-        F.transform("held", lambda p: F.struct(*[p[c].alias(c) for c in kept])).alias("pieces"),
-    )
+    return pack_sequences(documents, tokenizer, 0, permitted).select("bin_id", "bin_length", F.inline("pieces"))
