@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ def _cut_tokens(tokenizer: str, longest: int, end_id: int):
         encoder = text_encoder(tokenizer)
         kind = np.min_scalar_type(max(1 << 8, end_id, *encoder.tokenizer.get_vocab().values()))
         for batch in batches:
-            for texts in slices(batch, size=1 << 20):
+            for texts in slices(batch, size=2 << 20):
                 ids, first = encoder.encode(texts.column("text"))
                 ids = np.insert(ids.astype(kind), first[1:], end_id)
                 total = np.diff(first) + 1
@@ -111,9 +112,9 @@ def _pack(permitted: tuple[int, ...]):
     """The bins of one group of pieces, with their ids and pieces in the order they are filled."""
 
     def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in ("doc_id", "start", "n_tokens")])
-        bins = pack_lengths(group["n_tokens"].to_pylist(), permitted)
-        group = group.take(pa.array(np.concatenate([members for _, members in bins]))).combine_chunks()
+        order = pc.sort_indices(group, [(name, "ascending") for name in ("doc_id", "start", "n_tokens")])
+        bins = pack_lengths(group["n_tokens"].take(order).to_pylist(), permitted)
+        group = group.take(order.take(pa.array(np.concatenate([members for _, members in bins])))).combine_chunks()
         first = np.concatenate([[0], np.cumsum([len(members) for _, members in bins])])
         token = np.concatenate([[0], np.cumsum(group["n_tokens"].to_numpy())])
         data = b"".join(group["ids"].to_pylist())
