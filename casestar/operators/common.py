@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casestar.functions.dates import parse_report_date
@@ -12,15 +12,18 @@ from casestar.operators.reshape import status_id, unpivot_measures
 from casestar.spec import MEASURES
 
 
-def dedupe_reports(cases: DataFrame) -> DataFrame:
-    """One row per report_id; copies of a report id are identical rows.
+def first_rows(rows: DataFrame, window: WindowSpec) -> DataFrame:
+    """The first row of each partition of ``window``, which has no row before it.
 
-    ``row_number() == 1`` per report id plans as a group limit that already
-    drops copies map-side before the shuffle, and it beats the sort-based
-    aggregate that ``dropDuplicates`` becomes for string columns.
+    ``row_number() == 1`` and ``dropDuplicates`` would also sort every input
+    split before the shuffle, with all its rows in the memory of one task.
     """
-    first = Window.partitionBy("report_id").orderBy("report_id")
-    return cases.withColumn("_copy", F.row_number().over(first)).where(F.col("_copy") == 1).drop("_copy")
+    return rows.withColumn("_before", F.lag(F.lit(True)).over(window)).where("_before IS NULL").drop("_before")
+
+
+def dedupe_reports(cases: DataFrame) -> DataFrame:
+    """One row per report_id; copies of a report id are identical rows."""
+    return first_rows(cases, Window.partitionBy("report_id").orderBy("report_id"))
 
 
 def with_report_date(df: DataFrame, name: str = "report_date") -> DataFrame:
