@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from casestar.operators.cleaning import latest_per_unit_day
 from casestar.operators.common import dedupe_reports
 from tests.helpers import lake_rows
 
@@ -13,7 +14,7 @@ def plan_of(df):
 def test_splits_are_not_sorted_before_the_shuffle(spark):
     rows = [{"report_id": i // 2, "unit_id": i // 4, "tanggal": "2021-01-01"} for i in range(8)]
     cases = lake_rows(spark, rows)
-    for found, ids in [(dedupe_reports(cases), [0, 1, 2, 3])]:
+    for found, ids in [(dedupe_reports(cases), [0, 1, 2, 3]), (latest_per_unit_day(cases), [1, 3])]:
         assert sorted(r.report_id for r in found.collect()) == ids
         plan = plan_of(found)
         assert "WindowGroupLimit" not in plan and "Sort" not in plan.split("Exchange hashpartitioning")[-1]
