@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime
+import random
+
 from casestar.operators.cleaning import latest_per_unit_day
 from casestar.operators.common import dedupe_reports
+from casestar.operators.complete_totals import placed_reports
 from tests.helpers import lake_rows
 
+DAY = datetime.date(2021, 1, 1)
+
 
 def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -18,3 +24,33 @@ def test_splits_are_not_sorted_before_the_shuffle(spark):
         assert sorted(r.report_id for r in found.collect()) == ids
         plan = plan_of(found)
         assert "WindowGroupLimit" not in plan and "Sort" not in plan.split("Exchange hashpartitioning")[-1]
+
+
+def test_nearest_places_without_reading_all_later_reports(spark):
+    rng = random.Random(3)
+    rows = [
+        {"unit_id": unit, "tanggal": str(DAY + datetime.timedelta(day)), "kode_prov": rng.choice(["11", "12", None]), "kode_kab": rng.choice(["1101", "1102", "9999", None])}
+        for unit in (1, 2, None)
+        for day in rng.sample(range(90), 40)
+    ]
+    for number, row in enumerate(rows):
+        row["_default"] = number
+    listed = {"1101", "1102"}
+    regions = spark.createDataFrame([(x,) for x in sorted(listed)], "kode_kab string")
+
+    def own(row):
+        return (row["kode_prov"], row["kode_kab"]) if row["kode_prov"] and row["kode_kab"] in listed else None
+
+    def place(row):
+        fits = [
+            (abs((datetime.date.fromisoformat(o["tanggal"]) - datetime.date.fromisoformat(row["tanggal"])).days), o["tanggal"], own(o))
+            for o in rows
+            if o["unit_id"] == row["unit_id"] and own(o)
+            and row["kode_prov"] in (None, o["kode_prov"])
+            and (row["kode_kab"] not in listed or row["kode_kab"] == o["kode_kab"])
+        ]
+        return own(row) or (min(fits)[2] if fits else None)
+
+    found = placed_reports(lake_rows(spark, rows), regions)
+    assert {r.suspect_discarded: (r.place and tuple(r.place), r.is_own) for r in found.collect()} == {i: (place(r), own(r) is not None) for i, r in enumerate(rows)}
+    assert "unboundedfollowing" not in plan_of(found).lower()
