@@ -8,6 +8,9 @@ import random
 from casestar.operators.cleaning import latest_per_unit_day
 from casestar.operators.common import dedupe_reports
 from casestar.operators.complete_totals import placed_reports
+from casestar.plans import deliveries
+from casestar.session import materialize
+from casestar.spec import LAKE_COLUMNS
 from tests.helpers import lake_rows
 
 DAY = datetime.date(2021, 1, 1)
@@ -54,3 +57,22 @@ def test_nearest_places_without_reading_all_later_reports(spark):
     found = placed_reports(lake_rows(spark, rows), regions)
     assert {r.suspect_discarded: (r.place and tuple(r.place), r.is_own) for r in found.collect()} == {i: (place(r), own(r) is not None) for i, r in enumerate(rows)}
     assert "unboundedfollowing" not in plan_of(found).lower()
+
+
+def _stored(monkeypatch, module):
+    stored = {}
+
+    def store(df, label):
+        stored[label] = df
+        return materialize(df, label)
+
+    monkeypatch.setattr(module, "materialize", store)
+    return stored
+
+
+def test_reports_are_stored_typed_before_they_become_json(spark, tmp_path, monkeypatch):
+    stored = _stored(monkeypatch, deliveries)
+    lake = lake_rows(spark, [{"tanggal": "2021-01-01", "kode_prov": "11"}] * 3).select(*LAKE_COLUMNS)
+    deliveries.write_deliveries(lake, str(tmp_path / "out"), records_per_file=2)
+    assert all(kind == "string" or kind.startswith("struct") for _, kind in next(iter(stored.values())).dtypes)
+    assert "record" not in next(iter(stored.values())).columns
