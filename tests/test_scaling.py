@@ -9,6 +9,7 @@ from casestar.operators.cleaning import latest_per_unit_day
 from casestar.operators.common import dedupe_reports
 from casestar.operators.complete_totals import placed_reports
 from casestar.plans import deliveries
+from casestar.plans.incremental import merge_records
 from casestar.session import materialize
 from casestar.spec import LAKE_COLUMNS
 from tests.helpers import lake_rows
@@ -29,6 +30,14 @@ def test_splits_are_not_sorted_before_the_shuffle(spark):
         assert "WindowGroupLimit" not in plan and "Sort" not in plan.split("Exchange hashpartitioning")[-1]
 
 
+def test_merged_records_are_shuffled_once(spark):
+    lake = lake_rows(spark, [{"report_id": i // 2, "tanggal": "old"} for i in range(8)])
+    new = lake_rows(spark, [{"report_id": i, "tanggal": "new"} for i in (3, 4)]).selectExpr("*", "1L AS file_id")
+    merged = merge_records(lake, new)
+    assert sorted((r.report_id, r.tanggal) for r in merged.collect()) == [(0, "old"), (1, "old"), (2, "old"), (3, "new"), (4, "new")]
+    assert plan_of(merge_records(lake, new)).count("Exchange hashpartitioning") == 1
+
+
 def test_nearest_places_without_reading_all_later_reports(spark):
     rng = random.Random(3)
     rows = [
