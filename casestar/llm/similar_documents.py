@@ -218,6 +218,8 @@ def similar_documents(
         .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
         .select("doc_id", "mark", "copies", "component", "parts", "part")
     )
+    # Written first, so that the planner knows how small the list is and need not shuffle all texts to meet it.
+    placed = materialize(placed, "candidate-blocks")
     sets = texts.join(placed, "doc_id").select("text", *placed.columns).mapInArrow(
         _sets(size), "doc_id long, mark long, copies long, component long, parts int, part int, grams binary"
     )

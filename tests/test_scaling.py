@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import random
 
+from casestar.llm import similar_documents
 from casestar.operators.cleaning import latest_per_unit_day
 from casestar.operators.common import dedupe_reports
 from casestar.operators.complete_totals import placed_reports
@@ -85,3 +86,19 @@ def test_reports_are_stored_typed_before_they_become_json(spark, tmp_path, monke
     deliveries.write_deliveries(lake, str(tmp_path / "out"), records_per_file=2)
     assert all(kind == "string" or kind.startswith("struct") for _, kind in next(iter(stored.values())).dtypes)
     assert "record" not in next(iter(stored.values())).columns
+
+
+def test_texts_are_not_shuffled_to_meet_few_candidates(spark, tmp_path, monkeypatch):
+    stored = _stored(monkeypatch, similar_documents)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    texts = [(i, " ".join(f"w{i // 2}x{k}" for k in range(40)) + f" end{i}") for i in range(40)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents"))
+    try:
+        spark.conf.set(threshold, "100KB")
+        found = similar_documents.similar_documents(spark.read.parquet(str(tmp_path / "documents")))
+        plan = plan_of(stored["similar-documents"])
+    finally:
+        spark.conf.set(threshold, before)
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: i - i % 2 for i in range(40)}
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
