@@ -102,3 +102,4 @@ def test_texts_are_not_shuffled_to_meet_few_candidates(spark, tmp_path, monkeypa
         spark.conf.set(threshold, before)
     assert {r.doc_id: r.class_id for r in found.collect()} == {i: i - i % 2 for i in range(40)}
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert "candidate-blocks" in stored  # the planner knows the size of a written list only
