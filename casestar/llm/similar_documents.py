@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from casestar.llm.components import connected_components
 from casestar.llm.words import NORMALISED, Words, gram_rows, grams, mix, slices, words_of
+from casestar.operators.known_keys import mark_known
 from casestar.session import materialize
 
 GRAM = 5
@@ -218,9 +219,10 @@ def similar_documents(
         .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
         .select("doc_id", "mark", "copies", "component", "parts", "part")
     )
-    # Written first, so that the planner knows how small the list is and need not shuffle all texts to meet it.
+    # Written first, so that the planner knows how small the list is.  Where it is too long to be sent to every task,
+    # only the texts that can be on it are shuffled to meet it.
     placed = materialize(placed, "candidate-blocks")
-    sets = texts.join(placed, "doc_id").select("text", *placed.columns).mapInArrow(
+    sets = mark_known(texts, placed, ["doc_id"]).where("_known").join(placed, "doc_id").select("text", *placed.columns).mapInArrow(
         _sets(size), "doc_id long, mark long, copies long, component long, parts int, part int, grams binary"
     )
     blocks = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
@@ -258,6 +260,9 @@ def similar_documents(
 def drop_similar(documents: DataFrame) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones; rows that share an id stay together."""
     gone = similar_documents(documents).where("doc_id <> class_id").select("doc_id")
-    # Written first, so that the planner knows how small the list is beside the texts.
     gone = materialize(gone, "similar-documents")
-    return documents.join(gone, documents["doc_id"].cast("long") == gone["doc_id"], "left_anti")
+    # Only documents that can be on the list meet it; the others stay where they are.
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"))
+    marked = mark_known(rows, gone, ["doc_id"])
+    kept = marked.where("_known").join(gone, "doc_id", "left_anti")
+    return marked.where("NOT _known").unionByName(kept).select("row.*")

@@ -9,6 +9,7 @@ from casestar.llm import similar_documents
 from casestar.operators.cleaning import latest_per_unit_day
 from casestar.operators.common import dedupe_reports
 from casestar.operators.complete_totals import placed_reports
+from casestar.operators.known_keys import mark_known
 from casestar.plans import deliveries
 from casestar.plans.incremental import merge_records
 from casestar.session import materialize
@@ -103,3 +104,29 @@ def test_texts_are_not_shuffled_to_meet_few_candidates(spark, tmp_path, monkeypa
     assert {r.doc_id: r.class_id for r in found.collect()} == {i: i - i % 2 for i in range(40)}
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert "candidate-blocks" in stored  # the planner knows the size of a written list only
+
+
+def test_only_texts_of_candidates_are_shuffled(spark, tmp_path, monkeypatch):
+    stored = _stored(monkeypatch, similar_documents)
+    moved = []
+
+    def mark(rows, known, keys):
+        marked = mark_known(rows, known, keys)
+        moved.append((rows.count(), marked.where("_known").count()))
+        return marked
+
+    monkeypatch.setattr(similar_documents, "mark_known", mark)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    # Texts made up for the test: two are alike, all others differ.
+    texts = [(i, " ".join(f"w{max(i, 1)}x{k}" for k in range(40)) + f" end{i}") for i in range(400)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents"))
+    try:
+        spark.conf.set(threshold, "-1")
+        found = similar_documents.similar_documents(spark.read.parquet(str(tmp_path / "documents")))
+        plan = plan_of(stored["similar-documents"])
+        assert {r.doc_id: r.class_id for r in found.collect()} == {i: 0 if i == 1 else i for i in range(400)}
+    finally:
+        spark.conf.set(threshold, before)
+    assert "SortMergeJoin" in plan and plan.count("BroadcastHashJoin") == 1
+    assert moved[0][0] == 400 and 2 <= moved[0][1] <= 40
