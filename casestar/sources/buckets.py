@@ -13,9 +13,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casestar.operators.common import first_rows
+from casestar.operators.known_keys import mark_known
+from casestar.session import materialize
+
 _MERGES = "name STRING, done BOOLEAN"
 
 
@@ -35,9 +39,16 @@ class BucketedTable:
     def _write(self, rows: DataFrame, path: str, mode: str = "static") -> None:
         rows.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("bucket").parquet(path)
 
-    def create(self, rows: DataFrame) -> None:
-        """Write the table anew; rows of a bucket are brought together first, so that it has few files."""
-        self._write(self._dealt(rows).repartition("bucket"), self.path)
+    def create(self, rows: DataFrame, distinct: bool = False) -> None:
+        """Write the table anew, with ``distinct`` only one row of each key.
+
+        One shuffle cuts the order of buckets and keys into even ranges, so that a
+        bucket has few files, a large one is written by several tasks, and copies meet.
+        """
+        ranges = self._dealt(rows).repartitionByRange("bucket", *self.keys)
+        if distinct:
+            ranges = first_rows(ranges, Window.partitionBy("bucket", *self.keys).orderBy(*self.keys))
+        self._write(ranges, self.path)
         self._note(None, True)
 
     def read(self) -> DataFrame:
@@ -60,14 +71,21 @@ class BucketedTable:
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
         """Replace the buckets of ``changes`` by ``combine(their rows, changes)``; returns their numbers.
 
-        ``combine`` keeps rows in their bucket and never empties one.
+        ``combine`` keeps rows in their bucket, never empties one, and leaves rows
+        as they are whose keys are not in ``changes``.  It is given few of those;
+        the others are shuffled once, to be written with their bucket.
         """
         self.recover()
+        changes = materialize(changes, "bucket-changes")
         touched = sorted(row["bucket"] for row in self._dealt(changes).select("bucket").distinct().collect())
         if touched:
             current = self.spark.read.parquet(self.path).where(F.col("bucket").isin(touched)).drop("bucket")
             name = uuid.uuid4().hex
-            self._write(self._dealt(combine(current, changes)).repartition("bucket"), f"{self.path}/_new-{name}")
+            marked = mark_known(current, changes, self.keys)
+            changed = combine(marked.where("_known").drop("_known"), changes)
+            rows = changed.unionByName(marked.where("NOT _known").drop("_known"))
+            # Brings a bucket together, but cuts a large one into several tasks.
+            self._write(self._dealt(rows).hint("rebalance", "bucket"), f"{self.path}/_new-{name}")
             self._note(name, False)
             self._replace(name)
         return touched

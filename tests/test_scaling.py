@@ -10,10 +10,14 @@ from casestar.operators.cleaning import latest_per_unit_day
 from casestar.operators.common import dedupe_reports
 from casestar.operators.complete_totals import placed_reports
 from casestar.operators.known_keys import mark_known
+from casestar.operators.surveillance import daily_totals
 from casestar.plans import deliveries
 from casestar.plans.incremental import merge_records
-from casestar.session import materialize
+from casestar.session import materialize, scratch_path
+from casestar.sources import feed
+from casestar.sources.buckets import BucketedTable
 from casestar.spec import LAKE_COLUMNS
+from casestar.streaming import jobs
 from tests.helpers import lake_rows
 
 DAY = datetime.date(2021, 1, 1)
@@ -130,3 +134,17 @@ def test_only_texts_of_candidates_are_shuffled(spark, tmp_path, monkeypatch):
         spark.conf.set(threshold, before)
     assert "SortMergeJoin" in plan and plan.count("BroadcastHashJoin") == 1
     assert moved[0][0] == 400 and 2 <= moved[0][1] <= 40
+
+
+def test_a_merge_joins_only_rows_that_can_change(spark):
+    table = BucketedTable(spark, scratch_path(spark, "test-few"), ["id"], 4)
+    table.create(spark.range(4000).selectExpr("id % 2000 AS id", "0L AS value"), distinct=True)
+    joined = []
+
+    def combine(rows, changes):
+        joined.append(rows.count())
+        return rows.join(changes.withColumnRenamed("value", "new"), "id", "left").selectExpr("id", "coalesce(new, value) AS value")
+
+    table.merge(spark.range(0, 2000, 100).selectExpr("id", "1L AS value"), combine)
+    assert sorted(map(tuple, table.read().select("id", "value").collect())) == [(i, int(i % 100 == 0)) for i in range(2000)]
+    assert 20 <= joined[0] <= 200
