@@ -148,3 +148,19 @@ def test_a_merge_joins_only_rows_that_can_change(spark):
     table.merge(spark.range(0, 2000, 100).selectExpr("id", "1L AS value"), combine)
     assert sorted(map(tuple, table.read().select("id", "value").collect())) == [(i, int(i % 100 == 0)) for i in range(2000)]
     assert 20 <= joined[0] <= 200
+
+
+def test_only_contested_unit_days_are_brought_together(spark, monkeypatch):
+    given = []
+
+    def latest(cases):
+        given.append(cases.count())
+        return latest_per_unit_day(cases)
+
+    monkeypatch.setattr("casestar.operators.surveillance.latest_per_unit_day", latest)
+    rows = [{"report_id": i, "unit_id": i, "tanggal": "2021-01-01", "kode_prov": "11", "suspect_discarded": 1} for i in range(500)]
+    # A copy, and a later submission from another province.
+    rows += [rows[3], {**rows[4], "report_id": 900, "kode_prov": None}]
+    found = daily_totals(lake_rows(spark, rows)).where("total > 0").collect()
+    assert {r.province_id for r in found} == {"11", None}
+    assert 4 <= given[0] <= 60
