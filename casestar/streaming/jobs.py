@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casestar.functions.dates import parse_report_date
-from casestar.operators.common import dedupe_reports, to_long
+from casestar.operators.common import to_long
+from casestar.operators.known_keys import mark_known
 from casestar.operators.revisions import normalized_revisions, winning_revisions
 from casestar.sources import feed
 from casestar.sources.buckets import BucketedTable
@@ -238,8 +239,8 @@ def run_revision_stream(
         target = _corrected_reports(batch.sparkSession, out_root, buckets)
         if batch_id == 0:
             unrevised = [F.lit(None).cast(VERSION).alias(f"w__{m}") for m in MEASURES]
-            target.create(dedupe_reports(lake.select("report_id", *MEASURES)).select("*", *unrevised))
-        known = target.read().select("report_id").withColumn("_known", F.lit(True))
+            target.create(lake.select("report_id", *MEASURES, *unrevised), distinct=True)
+        known = mark_known(target.read().select("report_id"), batch, ["report_id"]).where("_known")
         revs = normalized_revisions(batch).join(known, "report_id", "left")
         reason = F.when(F.col("_known").isNull(), "unknown_report").when(~F.col("measure").isin(*MEASURES), "unknown_status")
         judged = revs.withColumn("rejected", reason)
