@@ -12,6 +12,7 @@ from casestar.functions.dates import parse_report_date
 from casestar.operators.common import to_long
 from casestar.operators.known_keys import mark_known
 from casestar.operators.revisions import normalized_revisions, winning_revisions
+from casestar.session import materialize
 from casestar.sources import feed
 from casestar.sources.buckets import BucketedTable
 from casestar.spec import FEED_COLUMNS, LAKE_COLUMNS, MEASURES
@@ -55,30 +56,23 @@ def run_feed_ingest(files: DataFrame, out_root: str, checkpoint: str) -> None:
 
     A repeated file_id is dropped by streaming de-duplication (keyed state in
     the checkpoint); rejected records and unreadable files go to quarantine.
+    The judged records of a batch are written first, so that its bodies are
+    parsed once for all three outputs and need not be kept.
     """
     unique = files.dropDuplicates(["file_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = feed.parse_envelopes(batch)
-        recs = feed.with_verdicts(feed.explode_records(parsed, ["file_id", "received_at"]))
-        accepted = recs.where(F.col("reason").isNull()).select(
-            *feed.typed_record_columns(F.col("_low")), "file_id", "received_at"
-        )
-        rejected = recs.where(F.col("reason").isNotNull()).select(
-            "file_id",
-            F.col("record_index").cast("int").alias("record_index"),
-            feed.record_report_id(F.col("rec")).alias("report_id"),
-            "reason",
-            "fields",
-        )
-        unreadable = parsed.where(F.col("parse_status").isin("invalid_json", "no_content")).select(
+        judged = materialize(feed.judge_distinct(batch), "feed-records")
+        accepted = judged.where("record_index IS NOT NULL AND reason IS NULL").select("row.*", "file_id", "received_at")
+        rejected = judged.where("reason IS NOT NULL").select("file_id", "record_index", "report_id", "reason", "fields")
+        unreadable = judged.where(F.col("parse_status").isin("invalid_json", "no_content")).select(
             "file_id", "file_name", "received_at", "parse_status"
         )
         write_batch(accepted, f"{out_root}/lake", batch_id)
         write_batch(rejected, f"{out_root}/quarantine_records", batch_id)
         write_batch(unreadable, f"{out_root}/quarantine_files", batch_id)
 
-    run_until_done(unique, process, checkpoint, reused=True)
+    run_until_done(unique, process, checkpoint)
 
 
 def feed_ingest_result(spark: SparkSession, out_root: str) -> DataFrame:

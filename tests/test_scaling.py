@@ -164,3 +164,14 @@ def test_only_contested_unit_days_are_brought_together(spark, monkeypatch):
     found = daily_totals(lake_rows(spark, rows)).where("total > 0").collect()
     assert {r.province_id for r in found} == {"11", None}
     assert 4 <= given[0] <= 60
+
+
+def test_a_batch_of_files_is_parsed_once(spark, small_dir, monkeypatch):
+    parsed, parse = [], feed.parse_envelopes
+    monkeypatch.setattr(feed, "parse_envelopes", lambda files: parsed.append(files) or parse(files))
+    stored = _stored(monkeypatch, jobs)
+    root = scratch_path(spark, "test-parse")
+    spark.read.parquet(f"{small_dir}/feed_files.parquet").write.parquet(f"{root}/landing")
+    jobs.run_feed_ingest(jobs.read_landing(spark, f"{root}/landing", jobs.FEED_DDL), f"{root}/o", f"{root}/c")
+    assert len(parsed) == 1 and list(stored) == ["feed-records"]
+    assert jobs.feed_ingest_result(spark, f"{root}/o").count() == feed.accepted_records(spark.read.parquet(f"{root}/landing")).count()
