@@ -153,28 +153,28 @@ def run_daily_totals_with_lateness(
     in UTC, whatever the session's time zone) are summed per (report_date, district); later ones are dropped and counted.
 
     Each batch stores its partial sums and late counts; a day's totals are
-    emitted to ``closed`` once the stream's arrival time passes its limit.
+    emitted to ``closed`` once the stream's arrival time passes its limit.  The
+    reports of a batch are read once, for sums from which all else is taken.
     """
-    unique = reports.dropDuplicates(["report_id"])
+    unique = reports.select("report_id", "tanggal", "kode_kab", "received_at", *MEASURES).dropDuplicates(["report_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         dated = batch.select(
             parse_report_date(F.col("tanggal")).alias("report_date"),
             F.col("kode_kab").alias("district_id"),
-            "received_at",
+            _utc_day(F.col("received_at")).alias("arrived"),
             *MEASURES,
-        ).where(F.col("report_date").isNotNull() & F.col("district_id").isNotNull())
-        on_time = _utc_day(F.col("received_at")) < F.unix_date("report_date") + close_after_days
-        partial = (
-            dated.where(on_time)
-            .groupBy("report_date", "district_id")
-            .agg(*[F.sum(m).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("reports"))
         )
-        late = dated.where(~on_time).groupBy("report_date", "district_id").agg(
-            F.count(F.lit(1)).alias("late")
+        on_time = F.col("arrived") < F.unix_date("report_date") + close_after_days
+        sums = dated.groupBy("report_date", "district_id", on_time.alias("on_time")).agg(
+            *[F.sum(m).alias(m) for m in MEASURES], F.count(F.lit(1)).alias("reports"), F.max("arrived").alias("arrived")
         )
-        mark = batch.agg(F.max(_utc_day(F.col("received_at"))).alias("arrived_until"))
+        sums = materialize(sums, "arrived-totals")
+        placed = sums.where("report_date IS NOT NULL AND district_id IS NOT NULL")
+        partial = placed.where("on_time").select("report_date", "district_id", *MEASURES, "reports")
+        late = placed.where("NOT on_time").select("report_date", "district_id", F.col("reports").alias("late"))
+        mark = sums.agg(F.max("arrived").alias("arrived_until"))
         write_batch(partial, f"{out_root}/partials", batch_id)
         write_batch(late, f"{out_root}/late", batch_id)
         write_batch(mark, f"{out_root}/marks", batch_id)
@@ -193,7 +193,7 @@ def run_daily_totals_with_lateness(
         )
         write_batch(closing, f"{out_root}/closed", batch_id)
 
-    run_until_done(unique, process, checkpoint, reused=True)
+    run_until_done(unique, process, checkpoint)
 
 
 def daily_totals_with_lateness_result(spark: SparkSession, out_root: str) -> DataFrame:

@@ -175,3 +175,11 @@ def test_a_batch_of_files_is_parsed_once(spark, small_dir, monkeypatch):
     jobs.run_feed_ingest(jobs.read_landing(spark, f"{root}/landing", jobs.FEED_DDL), f"{root}/o", f"{root}/c")
     assert len(parsed) == 1 and list(stored) == ["feed-records"]
     assert jobs.feed_ingest_result(spark, f"{root}/o").count() == feed.accepted_records(spark.read.parquet(f"{root}/landing")).count()
+
+
+def test_lateness_keeps_only_sums_of_a_batch(spark, small_dir, monkeypatch):
+    stored = _stored(monkeypatch, jobs)
+    root = scratch_path(spark, "test-sums")
+    spark.read.parquet(f"{small_dir}/case_reports.parquet").write.parquet(f"{root}/landing")
+    jobs.run_daily_totals_with_lateness(jobs.read_landing(spark, f"{root}/landing", jobs.LAKE_DDL), f"{root}/o", f"{root}/c")
+    assert "arrived-totals" in stored
