@@ -21,6 +21,7 @@ from casestar.operators.known_keys import mark_known
 from casestar.session import materialize
 
 _MERGES = "name STRING, done BOOLEAN"
+_TIDY = 16
 
 
 class BucketedTable:
@@ -58,22 +59,25 @@ class BucketedTable:
         row = self.spark.createDataFrame([(name, done)], _MERGES).coalesce(1)
         row.write.mode("append").parquet(f"{self.path}/_merges")
 
+    def _merges(self) -> DataFrame:
+        return self.spark.read.schema(_MERGES).parquet(f"{self.path}/_merges")
+
     def _replace(self, name: str) -> None:
         self._write(self.spark.read.parquet(f"{self.path}/_new-{name}"), self.path, "dynamic")
         self._note(name, True)
 
     def recover(self) -> None:
         """Finish a merge that stopped while it replaced buckets."""
-        merges = self.spark.read.schema(_MERGES).parquet(f"{self.path}/_merges").where("name IS NOT NULL")
-        for row in merges.groupBy("name").agg(F.max("done").alias("done")).where("NOT done").collect():
+        for row in self._merges().where("name IS NOT NULL").groupBy("name").agg(F.max("done").alias("done")).where("NOT done").collect():
             self._replace(row["name"])
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[int]:
         """Replace the buckets of ``changes`` by ``combine(their rows, changes)``; returns their numbers.
 
         ``combine`` keeps rows in their bucket, never empties one, and leaves rows
-        as they are whose keys are not in ``changes``.  It is given few of those;
-        the others are shuffled once, to be written with their bucket.
+        as they are whose keys are not in ``changes``.  It is given few of those.
+        The others are read from their bucket and written to it without a shuffle,
+        but for every 16th merge, which brings the files of each bucket together.
         """
         self.recover()
         changes = materialize(changes, "bucket-changes")
@@ -82,10 +86,12 @@ class BucketedTable:
             current = self.spark.read.parquet(self.path).where(F.col("bucket").isin(touched)).drop("bucket")
             name = uuid.uuid4().hex
             marked = mark_known(current, changes, self.keys)
-            changed = combine(marked.where("_known").drop("_known"), changes)
-            rows = changed.unionByName(marked.where("NOT _known").drop("_known"))
-            # Brings a bucket together, but cuts a large one into several tasks.
-            self._write(self._dealt(rows).hint("rebalance", "bucket"), f"{self.path}/_new-{name}")
+            # The hint brings a bucket together, but cuts a large one into several tasks.
+            changed = self._dealt(combine(marked.where("_known").drop("_known"), changes)).hint("rebalance", "bucket")
+            rows = changed.unionByName(self._dealt(marked.where("NOT _known").drop("_known")))
+            if self._merges().where("done").count() % _TIDY == 0:
+                rows = rows.hint("rebalance", "bucket")
+            self._write(rows, f"{self.path}/_new-{name}")
             self._note(name, False)
             self._replace(name)
         return touched

@@ -59,3 +59,20 @@ def test_a_stop_while_buckets_are_replaced_is_made_good(spark, table, monkeypatc
     assert values(again) == {k: 7 if k % 100 == 0 else 2 * k for k in range(2000)}
     again.recover()
     assert len(values(again)) == 2000
+
+
+def test_unchanged_rows_are_written_without_a_shuffle(spark, table, monkeypatch):
+    plans, write = [], table._write
+
+    def noted(rows, *args):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write(rows, *args)
+
+    monkeypatch.setattr(table, "_write", noted)
+    changes = spark.createDataFrame([(5, -1)], "id BIGINT, value BIGINT")
+    table.upsert(changes)
+    assert plans[0].startswith("Union")
+    monkeypatch.setattr("casestar.sources.buckets._TIDY", 1)
+    table.upsert(changes)
+    assert plans[2].startswith("RebalancePartitions")
+    assert values(table) == {k: 2 * k for k in range(2000)} | {5: -1}
